@@ -22,8 +22,12 @@ from tidemark.sources.events import (
 )
 from tidemark.sources.tables import read_table
 
-LOGIN = F.col("actor.login").alias("login")
-COUNT_ORDER = [F.col("push_count").desc(), F.col("login").asc_nulls_last()]
+def _login():
+    return F.col("actor.login").alias("login")
+
+
+def _count_order():
+    return [F.col("push_count").desc(), F.col("login").asc_nulls_last()]
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +48,7 @@ def scan_allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def push_counts(archive: DataFrame, event_type: str = PUSH_EVENT) -> DataFrame:
     """Distinct events of one type counted per login (null login included)."""
-    pushes = distinct_events(of_type(archive, event_type), LOGIN)
+    pushes = distinct_events(of_type(archive, event_type), _login())
     return pushes.groupBy("login").agg(F.count(F.lit(1)).alias("push_count"))
 
 
@@ -60,7 +64,7 @@ def keep_allowlisted(df: DataFrame, allow: DataFrame, column: str = "login") ->
 
 def allowlisted_top(archive: DataFrame, allow: DataFrame, n: int = 10, event_type: str = PUSH_EVENT) -> DataFrame:
     counts = keep_allowlisted(push_counts(archive, event_type), allow)
-    return top_k(counts, COUNT_ORDER, n).select("position", "login", "push_count")
+    return top_k(counts, _count_order(), n).select("position", "login", "push_count")
 
 
 # --------------------------------------------------------------------------
@@ -69,7 +73,7 @@ def allowlisted_top(archive: DataFrame, allow: DataFrame, n: int = 10, event_typ
 def filter_event_type(spark: SparkSession, data_dir: str, event_type: str = PUSH_EVENT) -> DataFrame:
     return distinct_events(
         of_type(events(spark, data_dir), event_type),
-        LOGIN,
+        _login(),
         F.col("repo.name").alias("repo_name"),
         "created_at",
     )
@@ -86,13 +90,13 @@ def count_by_nested_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_by_count_desc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_position(count_by_nested_field(spark, data_dir), COUNT_ORDER).select(
+    return with_position(count_by_nested_field(spark, data_dir), _count_order()).select(
         "position", "login", "push_count"
     )
 
 
 def top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return top_k(count_by_nested_field(spark, data_dir), COUNT_ORDER, n, position_type="bigint").select(
+    return top_k(count_by_nested_field(spark, data_dir), _count_order(), n, position_type="bigint").select(
         "position", "login", "push_count"
     )
 
@@ -106,7 +110,7 @@ def allowlisted_leaderboard(spark: SparkSession, data_dir: str, n: int = 10, eve
 
 
 def leaderboard_by_event_type(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    distinct = distinct_events(events(spark, data_dir), "type", LOGIN)
+    distinct = distinct_events(events(spark, data_dir), "type", _login())
     counts = keep_allowlisted(distinct, allowlist(spark, data_dir)).groupBy("type", "login").agg(
         F.count(F.lit(1)).alias("event_count")
     )
@@ -126,7 +130,7 @@ def _pushes(spark: SparkSession, data_dir: str, *columns) -> DataFrame:
 
 
 def hourly_push_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    pushes = _pushes(spark, data_dir, LOGIN, "created_at", F.col("payload.size").alias("size"))
+    pushes = _pushes(spark, data_dir, _login(), "created_at", F.col("payload.size").alias("size"))
     return pushes.groupBy(F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("hour")).agg(
         F.count(F.lit(1)).alias("push_events"),
         F.countDistinct("login").alias("distinct_pushers"),
@@ -154,7 +158,7 @@ def staff_activity_share(spark: SparkSession, data_dir: str) -> DataFrame:
     Events are first counted per (type, login), which collapses hot actors
     on the map side; only those counts meet the allowlist.
     """
-    per_login = distinct_events(events(spark, data_dir), "type", LOGIN).groupBy("type", "login").agg(
+    per_login = distinct_events(events(spark, data_dir), "type", _login()).groupBy("type", "login").agg(
         F.count(F.lit(1)).alias("_n")
     )
     staff = allowlist(spark, data_dir).select("login", F.lit(True).alias("_staff"))
@@ -179,7 +183,7 @@ def _normalised(login):
 
 
 def allowlist_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
-    logins = events(spark, data_dir).select(LOGIN).where(F.col("login").isNotNull()).distinct()
+    logins = events(spark, data_dir).select(_login()).where(F.col("login").isNotNull()).distinct()
     unmatched = allowlist(spark, data_dir).join(logins, "login", "left_anti")
     near = logins.select(_normalised(F.col("login")).alias("_norm")).distinct().withColumn("_hit", F.lit(True))
     return (
@@ -190,7 +194,7 @@ def allowlist_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commit_counts_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
-    pushes = _pushes(spark, data_dir, LOGIN, F.col("repo.id").alias("repo_id"), F.col("payload.commits").alias("commits"))
+    pushes = _pushes(spark, data_dir, _login(), F.col("repo.id").alias("repo_id"), F.col("payload.commits").alias("commits"))
     entries = pushes.select("login", "repo_id", F.explode("commits").alias("c")).select(
         "login", "repo_id", F.col("c.author.email").alias("email"), F.col("c.distinct").alias("is_distinct")
     )
@@ -203,14 +207,14 @@ def commit_counts_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_pushers_by_repo(spark: SparkSession, data_dir: str) -> DataFrame:
-    pushes = _pushes(spark, data_dir, LOGIN, F.col("repo.id").alias("repo_id"))
+    pushes = _pushes(spark, data_dir, _login(), F.col("repo.id").alias("repo_id"))
     return pushes.groupBy("repo_id").agg(
         F.countDistinct("login").alias("distinct_pushers"), F.count(F.lit(1)).alias("push_events")
     )
 
 
 def approx_distinct_pushers_by_repo(spark: SparkSession, data_dir: str) -> DataFrame:
-    pushes = _pushes(spark, data_dir, LOGIN, F.col("repo.id").alias("repo_id"))
+    pushes = _pushes(spark, data_dir, _login(), F.col("repo.id").alias("repo_id"))
     return pushes.groupBy("repo_id").agg(
         sketches.approx_distinct("login", 0.01).alias("distinct_pushers"),
         F.count(F.lit(1)).alias("push_events"),
@@ -218,7 +222,7 @@ def approx_distinct_pushers_by_repo(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_top_pushers(spark: SparkSession, data_dir: str, n: int = 10, capacity: int = 2000) -> DataFrame:
-    pushes = _pushes(spark, data_dir, LOGIN)
+    pushes = _pushes(spark, data_dir, _login())
     est = sketches.heavy_hitters(pushes, "login", capacity).withColumnRenamed("est", "est_count")
     order = [F.col("est_count").desc(), F.col("login").asc_nulls_last()]
     return top_k(est, order, n).select("position", "login", "est_count")
@@ -273,7 +277,7 @@ def truncated_push_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_skew_report(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Hot keys: the logins holding the most stored rows, with their share."""
-    rows = events(spark, data_dir).select(LOGIN)
+    rows = events(spark, data_dir).select(_login())
     counts = rows.groupBy("login").agg(F.count(F.lit(1)).alias("row_count"))
     order = [F.col("row_count").desc(), F.col("login").asc_nulls_last()]
     top = top_k(counts, order, n)

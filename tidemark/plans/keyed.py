@@ -106,19 +106,20 @@ def _events_by_number(spark: SparkSession, data_dir: str, *columns) -> DataFrame
     return events.withColumn("_id_num", F.col("id").try_cast("bigint"))
 
 
-ID_ORDER = [F.col("_id_num").asc_nulls_last(), F.col("id").asc()]
+def _id_order():
+    return [F.col("_id_num").asc_nulls_last(), F.col("id").asc()]
 
 
 def zip_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     events = _events_by_number(spark, data_dir, "type", F.col("actor.login").alias("login"))
     return layout.zip_by_position(
-        events, ID_ORDER, F.col("type"), F.col("login"), "left_type", "right_login"
+        events, _id_order(), F.col("type"), F.col("login"), "left_type", "right_login"
     ).select("position", "left_type", "right_login")
 
 
 def even_partition(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
     events = _events_by_number(spark, data_dir)
-    return layout.even_partition(events, ID_ORDER, n).select("id", "position", "partition_id")
+    return layout.even_partition(events, _id_order(), n).select("id", "position", "partition_id")
 
 
 def hash_partition(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:

@@ -95,11 +95,12 @@ def revenue_with_products(txns: DataFrame, products: DataFrame) -> DataFrame:
     return rev.join(products.select("product_id", "name", "total_value", "items_num"), "product_id")
 
 
-NAME_ORDER = [F.col("name").asc(), F.col("product_id").asc()]
+def _name_order():
+    return [F.col("name").asc(), F.col("product_id").asc()]
 
 
 def revenue_report(txns: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
-    return top_k(revenue_with_products(txns, products), NAME_ORDER, n).select(
+    return top_k(revenue_with_products(txns, products), _name_order(), n).select(
         "position", "product_id", "name", "revenue", "total_value", "items_num"
     )
 
@@ -179,7 +180,7 @@ def join_revenue_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = join_revenue_products(spark, data_dir).select("product_id", "name", "revenue")
-    return with_position(joined, NAME_ORDER).select("position", "product_id", "name", "revenue")
+    return with_position(joined, _name_order()).select("position", "product_id", "name", "revenue")
 
 
 def product_revenue_report(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
