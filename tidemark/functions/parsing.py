@@ -21,17 +21,19 @@ AMOUNT_TYPE = "decimal(18,4)"
 
 def strip_final_cr(text: Column) -> Column:
     """Remove one carriage return at the very end, if present."""
-    return F.regexp_replace(text, r"\r\z", "")
+    return F.when(text.endswith("\r"), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
 
 
-def split_fields(text: Column, delimiter: str = "#") -> Column:
-    """Split on a one-character delimiter and drop trailing empty fields.
+def strip_trailing_delimiters(text: Column, delimiter: str = "#") -> Column:
+    """Remove trailing delimiters: they are exactly the trailing empty fields."""
+    return F.rtrim(text, F.lit(delimiter))
 
-    Trailing empty fields are exactly the trailing delimiters, so they are
-    removed before splitting; interior empty fields are kept.
-    """
+
+def split_fields(text: Column, delimiter: str = "#") -> Column:
+    """Split on a one-character delimiter and drop trailing empty fields;
+    interior empty fields are kept."""
     quoted = "\\" + delimiter if delimiter in r".^$*+?()[]{}|\-" else delimiter
-    return F.split(F.regexp_replace(text, quoted + r"+\z", ""), quoted, -1)
+    return F.split(strip_trailing_delimiters(text, delimiter), quoted, -1)
 
 
 def strict_long(text: Column) -> Column:

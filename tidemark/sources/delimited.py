@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import (
-    split_fields,
     strict_decimal,
     strict_int,
     strict_long,
@@ -46,10 +45,11 @@ QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (file_name, line_no): repeated deliveries collapse.
 
-    Hash-shuffles on the line key, which is close to unique, so no task
-    receives a hot key.
+    Rows sharing a line key are copies, so de-duplicating whole rows is the
+    same and plans as a hash aggregate on the key columns.  The key is close
+    to unique, so no task receives a hot key.
     """
-    return lines.select("file_name", "line_no", "line").dropDuplicates(LINE_KEY)
+    return lines.select("file_name", "line_no", "line").distinct()
 
 
 def _first_failure(checks: list[tuple[str, Column]]) -> Column:
@@ -59,60 +59,82 @@ def _first_failure(checks: list[tuple[str, Column]]) -> Column:
     return reason
 
 
-def parse_transaction_lines(lines: DataFrame) -> DataFrame:
-    """Parse distinct transaction lines; keeps bad lines with their reason.
+# Whole-line shapes after trailing delimiters are removed: integer and
+# decimal fields in their places, fields after the last typed one ignored.
+_INT = r"[+-]?[0-9]+"
+_DEC = r"[+-]?[0-9]+(\.[0-9]+)?"
+TRANSACTION_LINE_PATTERN = rf"^[^#]*#[^#]*#{_INT}#{_INT}#{_INT}#{_DEC}(#[\s\S]*)?\z"
+PRODUCT_LINE_PATTERN = rf"^{_INT}#[^#]*#{_DEC}#{_INT}(#[\s\S]*)?\z"
 
-    Output: file_name, line_no, line, txn_date, txn_time, customer_id,
-    product_id, quantity, amount, reason.  Reasons in check order: 'blank',
-    'short', 'customer_id', 'product_id', 'quantity', 'amount'.
+
+def _parse(lines: DataFrame, pattern: str, fields: list[tuple[str, str | None]], min_fields: int) -> DataFrame:
+    """Parse distinct lines into typed fields plus a reason (null if valid).
+
+    ``fields`` lists (name, type) by position; type None keeps the text.
+    One anchored pattern over the whole line decides the shape, so a valid
+    line costs one match; the per-field checks that name the reason run only
+    for lines that fail.  The expressions stay cheap because the optimizer
+    copies them into the filter that separates valid from bad lines.
     """
     body = strip_final_cr(F.col("line"))
-    fields = split_fields(body)
-    parsed = distinct_lines(lines).select(
-        "file_name",
-        "line_no",
-        "line",
-        body.alias("_body"),
-        fields.alias("_f"),
-    )
-    f = F.col("_f")
-    typed = parsed.select(
-        "file_name",
-        "line_no",
-        "line",
-        "_body",
-        F.size(f).alias("_n"),
-        F.get(f, 0).alias("txn_date"),
-        F.get(f, 1).alias("txn_time"),
-        strict_long(F.get(f, 2)).alias("customer_id"),
-        strict_long(F.get(f, 3)).alias("product_id"),
-        strict_int(F.get(f, 4)).alias("quantity"),
-        strict_decimal(F.get(f, 5)).alias("amount"),
+    trimmed = F.rtrim(body, F.lit("#"))
+    prepared = distinct_lines(lines).select(
+        "file_name", "line_no", "line", body.alias("_body"), trimmed.alias("_t")
     )
-    reason = _first_failure(
-        [
-            ("blank", F.col("_body") == ""),
-            ("short", F.col("_n") < 6),
-            ("customer_id", F.col("customer_id").isNull()),
-            ("product_id", F.col("product_id").isNull()),
-            ("quantity", F.col("quantity").isNull()),
-            ("amount", F.col("amount").isNull()),
-        ]
+    f = F.split(F.col("_t"), "#", -1)
+    shape_ok = F.col("_t").rlike(pattern)
+    typed = []
+    for i, (name, data_type) in enumerate(fields):
+        value = F.get(f, i)
+        typed.append((name, value if data_type is None else value.try_cast(data_type)))
+    ok = shape_ok
+    for _, value in typed:
+        ok = ok & value.isNotNull()
+    checks = [("blank", F.col("_body") == ""), ("short", F.size(f) < min_fields)]
+    strict = {"bigint": strict_long, "int": strict_int, "decimal(18,4)": strict_decimal}
+    for i, (name, data_type) in enumerate(fields):
+        if data_type is not None:
+            checks.append((name, strict[data_type](F.get(f, i)).isNull()))
+    reason = F.when(ok, F.lit(None).cast("string")).otherwise(
+        F.coalesce(_first_failure(checks), F.lit(checks[-1][0]))
     )
-    return typed.select(
+    return prepared.select(
         "file_name",
         "line_no",
         "line",
-        "txn_date",
-        "txn_time",
-        "customer_id",
-        "product_id",
-        "quantity",
-        "amount",
+        *[F.when(ok, value).alias(name) for name, value in typed],
         reason.alias("reason"),
     )
 
 
+TRANSACTION_FIELDS = [
+    ("txn_date", None),
+    ("txn_time", None),
+    ("customer_id", "bigint"),
+    ("product_id", "bigint"),
+    ("quantity", "int"),
+    ("amount", "decimal(18,4)"),
+]
+
+PRODUCT_FIELDS = [
+    ("product_id", "bigint"),
+    ("name", None),
+    ("total_value", "decimal(18,4)"),
+    ("items_num", "int"),
+]
+
+
+def parse_transaction_lines(lines: DataFrame) -> DataFrame:
+    """Parse distinct transaction lines; keeps bad lines with their reason.
+
+    Output: file_name, line_no, line, txn_date, txn_time, customer_id,
+    product_id, quantity, amount (typed fields null on bad lines), reason.
+    Reasons in check order: 'blank', 'short', 'customer_id', 'product_id',
+    'quantity', 'amount'.
+    """
+    return _parse(lines, TRANSACTION_LINE_PATTERN, TRANSACTION_FIELDS, 6)
+
+
 def valid_transactions(lines: DataFrame) -> DataFrame:
     """Typed rows of the transaction lines that parse; bad lines are left out."""
     return parse_transaction_lines(lines).where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS)
@@ -130,42 +152,7 @@ def parse_product_lines(lines: DataFrame) -> DataFrame:
     Reasons in check order: 'blank', 'short', 'product_id', 'total_value',
     'items_num'.
     """
-    body = strip_final_cr(F.col("line"))
-    fields = split_fields(body)
-    parsed = distinct_lines(lines).select(
-        "file_name", "line_no", "line", body.alias("_body"), fields.alias("_f")
-    )
-    f = F.col("_f")
-    typed = parsed.select(
-        "file_name",
-        "line_no",
-        "line",
-        "_body",
-        F.size(f).alias("_n"),
-        strict_long(F.get(f, 0)).alias("product_id"),
-        F.get(f, 1).alias("name"),
-        strict_decimal(F.get(f, 2)).alias("total_value"),
-        strict_int(F.get(f, 3)).alias("items_num"),
-    )
-    reason = _first_failure(
-        [
-            ("blank", F.col("_body") == ""),
-            ("short", F.col("_n") < 4),
-            ("product_id", F.col("product_id").isNull()),
-            ("total_value", F.col("total_value").isNull()),
-            ("items_num", F.col("items_num").isNull()),
-        ]
-    )
-    return typed.select(
-        "file_name",
-        "line_no",
-        "line",
-        "product_id",
-        "name",
-        "total_value",
-        "items_num",
-        reason.alias("reason"),
-    )
+    return _parse(lines, PRODUCT_LINE_PATTERN, PRODUCT_FIELDS, 4)
 
 
 def valid_product_lines(lines: DataFrame) -> DataFrame:
