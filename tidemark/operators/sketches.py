@@ -1,6 +1,9 @@
 """Approximate aggregates with bounded memory.
 
-* Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``).
+* Distinct counts use the DataSketches HLL aggregate (``hll_sketch_agg``):
+  a compact binary sketch that starts sparse for small groups, so many keys
+  each with a sketch stay cheap, and sketches can be stored and merged.
+  Relative standard error is about 1.04 / sqrt(2 ** lg_k).
 * Quantiles use Spark's Greenwald-Khanna based ``percentile_approx``.
 * Heavy hitters use mergeable Misra-Gries summaries: each task keeps at most
   ``capacity`` counters over its rows, the summaries are summed per key in an
@@ -22,8 +25,9 @@ from pyspark.sql import types as T
 _HASH_BITS = 53
 
 
-def approx_distinct(value: str | Column, relative_error: float = 0.01) -> Column:
-    return F.approx_count_distinct(value, rsd=relative_error).cast("double")
+def approx_distinct(value: str | Column, lg_k: int = 14) -> Column:
+    """Estimated number of distinct non-null values (as a double)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double")
 
 
 def _misra_gries(capacity: int, key_type: T.DataType):

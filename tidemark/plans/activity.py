@@ -216,7 +216,7 @@ def distinct_pushers_by_repo(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_pushers_by_repo(spark: SparkSession, data_dir: str) -> DataFrame:
     pushes = _pushes(spark, data_dir, _login(), F.col("repo.id").alias("repo_id"))
     return pushes.groupBy("repo_id").agg(
-        sketches.approx_distinct("login", 0.01).alias("distinct_pushers"),
+        sketches.approx_distinct("login", lg_k=14).alias("distinct_pushers"),
         F.count(F.lit(1)).alias("push_events"),
     )
 
