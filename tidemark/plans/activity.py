@@ -183,13 +183,25 @@ def _normalised(login):
 
 
 def allowlist_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
-    logins = events(spark, data_dir).select(_login()).where(F.col("login").isNotNull()).distinct()
-    unmatched = allowlist(spark, data_dir).join(logins, "login", "left_anti")
-    near = logins.select(_normalised(F.col("login")).alias("_norm")).distinct().withColumn("_hit", F.lit(True))
-    return (
-        unmatched.withColumn("_norm", _normalised(F.col("login")))
-        .join(near, "_norm", "left")
-        .select("login", F.coalesce(F.col("_hit"), F.lit(False)).alias("near_match"))
+    """Allowlist entries equal to no actor login, flagging near matches
+    (equal after trimming white space and lower-casing both sides).
+
+    The archive side is only ever semi-joined against allowlist-sized
+    tables, so at run time Spark can broadcast the small side and stream the
+    archive without shuffling every login.
+    """
+    allow = allowlist(spark, data_dir)
+    logins = events(spark, data_dir).select(_login()).where(F.col("login").isNotNull())
+    matched = logins.join(allow, "login", "left_semi").distinct()
+    unmatched = allow.join(matched, "login", "left_anti").withColumn("_norm", _normalised(F.col("login")))
+    near = (
+        logins.select(_normalised(F.col("login")).alias("_norm"))
+        .join(unmatched.select("_norm"), "_norm", "left_semi")
+        .distinct()
+        .withColumn("_hit", F.lit(True))
+    )
+    return unmatched.join(near, "_norm", "left").select(
+        "login", F.coalesce(F.col("_hit"), F.lit(False)).alias("near_match")
     )
 
 

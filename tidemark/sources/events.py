@@ -94,11 +94,13 @@ _CORRUPT = "_corrupt_record"
 def distinct_events(events: DataFrame, *columns: str | Column) -> DataFrame:
     """Project the needed columns, then keep one row per event id.
 
-    Projecting first keeps the dedup shuffle narrow; nested fields such as
-    ``actor.login`` are pruned down to single Parquet leaves.
+    Rows sharing an id are identical copies, so de-duplicating the projected
+    rows is the same as keeping one row per id, and it plans as a hash
+    aggregate instead of a sort.  Projecting first keeps the shuffle narrow;
+    nested fields such as ``actor.login`` are pruned to single Parquet leaves.
     """
     cols = [F.col("id")] + [F.col(c) if isinstance(c, str) else c for c in columns]
-    return events.select(*cols).dropDuplicates(["id"])
+    return events.select(*cols).distinct()
 
 
 def of_type(events: DataFrame, event_type: str = PUSH_EVENT) -> DataFrame:
