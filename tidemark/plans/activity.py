@@ -304,3 +304,14 @@ def archive_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("file_name", "reason")
         .agg(F.count(F.lit(1)).alias("bad_lines"))
     )
+
+
+def archive_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar day of event time: stored rows, distinct events and the
+    repeated deliveries between them, to watch the archive's delivery quality."""
+    rows = events(spark, data_dir).select("id", F.to_date("created_at").alias("day"))
+    stored = rows.groupBy("day").agg(F.count(F.lit(1)).alias("stored_rows"))
+    distinct = rows.distinct().groupBy("day").agg(F.count(F.lit(1)).alias("distinct_events"))
+    return stored.join(distinct, "day").select(
+        "day", "stored_rows", "distinct_events", (F.col("stored_rows") - F.col("distinct_events")).alias("repeated_rows")
+    )

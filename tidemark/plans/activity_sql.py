@@ -131,3 +131,8 @@ EVEN_PARTITION_SQL = EVENTS_CTE + """
         count(*) OVER () AS n FROM ev)
 SELECT id, position, CAST(floor(((position + 1) * 4 - 1) / n) AS INTEGER) AS partition_id FROM p"""
 
+
+ARCHIVE_DUPLICATE_REPORT_SQL = """
+SELECT CAST(created_at AS DATE) AS day, count(*) AS stored_rows, count(DISTINCT id) AS distinct_events,
+  count(*) - count(DISTINCT id) AS repeated_rows
+FROM gh_events GROUP BY 1"""

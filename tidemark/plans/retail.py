@@ -310,3 +310,32 @@ def txn_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad.groupBy("file_name", "reason").agg(
         F.count(F.lit(1)).alias("bad_lines"), F.min("line_no").alias("first_line_no")
     )
+
+
+def store_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store file: distinct lines, valid and bad lines, raw revenue and
+    distinct customers, to check each store's daily upload at a glance."""
+    parsed = parse_transaction_lines(read_table(spark, data_dir, "txn_lines"))
+    valid = F.col("reason").isNull()
+    summary = parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(valid.cast("bigint")).alias("valid_lines"),
+        F.sum((~valid).cast("bigint")).alias("bad_lines"),
+        F.coalesce(F.sum("amount"), F.lit(Decimal(0))).cast(MONEY_TOTAL).alias("revenue"),
+        F.countDistinct("customer_id").alias("customers"),
+    )
+    return summary.select(
+        "file_name", file_date(F.col("file_name")).alias("file_date"),
+        "lines", "valid_lines", "bad_lines", "revenue", "customers",
+    )
+
+
+def returns_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the valid lines with a negative quantity (returns):
+    return_lines, returned_units (positive) and their summed amount."""
+    returns = transactions(spark, data_dir).where(F.col("quantity") < 0)
+    return returns.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("return_lines"),
+        (-F.sum(F.col("quantity").cast("bigint"))).alias("returned_units"),
+        F.sum("amount").cast(MONEY_TOTAL).alias("return_amount"),
+    )

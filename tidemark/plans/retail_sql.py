@@ -205,3 +205,16 @@ TXN_DAILY_LOAD_SQL = SCAN_TRANSACTIONS_SQL
 APPROX_DISTINCT_CUSTOMERS_BY_DAY_EXACT_SQL = VALID_TRANSACTIONS_CTE + """
 SELECT txn_date, CAST(count(DISTINCT customer_id) AS DOUBLE) AS customers, count(*) AS txn_count
 FROM valid GROUP BY txn_date"""
+
+STORE_DAILY_SUMMARY_SQL = VALID_TRANSACTIONS_CTE + """
+SELECT file_name, regexp_extract(file_name, 'txn/([^/]*)/', 1) AS file_date, count(*) AS lines,
+  CAST(sum(CASE WHEN reason IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS valid_lines,
+  CAST(sum(CASE WHEN reason IS NULL THEN 0 ELSE 1 END) AS BIGINT) AS bad_lines,
+  CAST(coalesce(sum(CASE WHEN reason IS NULL THEN amount END), 0) AS DECIMAL(38,4)) AS revenue,
+  count(DISTINCT CASE WHEN reason IS NULL THEN customer_id END) AS customers
+FROM txn_checked GROUP BY file_name"""
+
+RETURNS_BY_PRODUCT_SQL = VALID_TRANSACTIONS_CTE + """
+SELECT product_id, count(*) AS return_lines, CAST(-sum(quantity) AS BIGINT) AS returned_units,
+  CAST(sum(amount) AS DECIMAL(38,4)) AS return_amount
+FROM valid WHERE quantity < 0 GROUP BY product_id"""
