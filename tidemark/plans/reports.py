@@ -161,3 +161,44 @@ def txn_daily_load(spark: SparkSession, data_dir: str, table_dir: str | None = N
     target = table_dir or run_folder(spark, "transactions")
     load_transactions(spark, read_table(spark, data_dir, "txn_lines"), target)
     return read_transactions_table(spark, target)
+
+
+def run_push_leaderboard_job(
+    spark: SparkSession,
+    archive_path: str,
+    allowlist_path: str,
+    output_folder: str,
+    n: int = 10,
+    allowlist_format: str = "text",
+) -> dict[str, str]:
+    """Whole leaderboard job over raw archive files.
+
+    Reads the JSON archive (globs and gzip allowed) with its declared nested
+    schema and the allowlist (a missing file is an error), then writes three
+    tables below ``output_folder``: ``preview`` (ten push events with the
+    smallest ids), ``top_before_allowlist`` (the ``n`` logins with the most
+    push events) and ``leaderboard`` (the ``n`` allowlisted logins with the
+    most push events).  Each event id counts once.
+    """
+    from tidemark.plans import activity
+    from tidemark.sources.allowlist import read_allowlist
+    from tidemark.sources.events import distinct_events, of_type, read_json_events
+
+    out = output_folder.rstrip("/")
+    allow = read_allowlist(spark, allowlist_path, fmt=allowlist_format)
+    archive = read_json_events(spark, archive_path).where(~F.col("corrupt") & F.col("id").isNotNull())
+    pushes = distinct_events(
+        of_type(archive), F.col("actor.login").alias("login"), F.col("repo.name").alias("repo_name"), "created_at"
+    ).withColumn("_id_num", F.col("id").try_cast("bigint"))
+    preview = top_k(pushes, [F.col("_id_num").asc_nulls_last(), F.col("id").asc()], 10).select(
+        "position", "id", "login", "repo_name", "created_at"
+    )
+    counts = activity.push_counts(archive)
+    order = [F.col("push_count").desc(), F.col("login").asc_nulls_last()]
+    top = top_k(counts, order, n).select("position", "login", "push_count")
+    board = activity.allowlisted_top(archive, allow, n)
+    paths = {name: f"{out}/{name}" for name in ("preview", "top_before_allowlist", "leaderboard")}
+    preview.write.mode("overwrite").parquet(paths["preview"])
+    top.write.mode("overwrite").parquet(paths["top_before_allowlist"])
+    board.write.mode("overwrite").parquet(paths["leaderboard"])
+    return paths
