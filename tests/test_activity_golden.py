@@ -72,3 +72,70 @@ def test_missing_allowlist_is_an_error(spark, tmp_path):
 
     with pytest.raises(Exception):
         read_allowlist(spark, str(tmp_path / "no-such-file.txt")).collect()
+
+
+def test_archive_line_reasons(spark, tmp_path):
+    from tidemark.sources.events import classify_archive_lines
+
+    # Made-up archive lines, most of them deliberately broken.
+    ok = '{"id":"1","type":"PushEvent","actor":{"login":"a"},"created_at":"2026-03-02T00:27:55Z"}'
+    cases = [
+        (ok, None),
+        ("   " + ok + "  ", None),
+        ('{"id":"1","type":"PushEvent","actor":{"login":"a"},"created_at":"2026-03-02T00:27:55Z","_relay":1}', None),
+        ("", "blank"),
+        ("   ", "blank"),
+        ("\t ", "blank"),
+        ('{"id":"1","type":"PushEvent","actor":{"lo', "not_json"),
+        ("[1, 2]", "not_json"),
+        ('"text"', "not_json"),
+        (ok + " " + ok, "not_json"),
+        ('{"id":"1","actor":{"login":"a"},"created_at":"2026-03-02T00:27:55Z"}', "missing_field"),
+        ('{"id":1,"type":"PushEvent","actor":{"login":"a"},"created_at":"2026-03-02T00:27:55Z"}', "missing_field"),
+        ('{"id":"1","type":"PushEvent","actor":"a","created_at":"2026-03-02T00:27:55Z"}', "missing_field"),
+        ('{"id":"1","type":"PushEvent","actor":{"login":"a"},"created_at":"2026-03-02 00:27:55"}', "missing_field"),
+        ('{"id":"1","type":"PushEvent","actor":{"login":"a"},"created_at":"2026-13-02T00:27:55Z"}', "missing_field"),
+    ]
+    df = spark.createDataFrame([("f", i, line) for i, (line, _) in enumerate(cases)], "file_name string, n int, line string")
+    got = {r.n: r.reason for r in classify_archive_lines(df).collect()}
+    assert [got[i] for i in range(len(cases))] == [reason for _, reason in cases]
+
+
+def test_archive_quarantine_matches_strict_python_parser(spark, sf001):
+    import collections
+    import datetime as dt_
+    import json
+    import re
+
+    iso = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\Z")
+
+    def reason(line):
+        text = line.strip(" \t\n\r\f\v")
+        if text == "":
+            return "blank"
+        try:
+            obj = json.loads(text)
+        except ValueError:
+            return "not_json"
+        if not isinstance(obj, dict):
+            return "not_json"
+        created = obj.get("created_at")
+        ok = (
+            isinstance(obj.get("id"), str)
+            and isinstance(obj.get("type"), str)
+            and isinstance(obj.get("actor"), dict)
+            and isinstance(created, str)
+            and iso.match(created) is not None
+        )
+        if ok:
+            try:
+                dt_.datetime.fromisoformat(created[:19])
+            except ValueError:
+                ok = False
+        return None if ok else "missing_field"
+
+    rows = spark.read.parquet(f"{sf001}/archive_lines.parquet").collect()
+    expected = collections.Counter((r.file_name, reason(r.line)) for r in rows)
+    expected = {k: v for k, v in expected.items() if k[1] is not None}
+    got = {(r.file_name, r.reason): r.bad_lines for r in activity.archive_quarantine_report(spark, sf001).collect()}
+    assert got == expected

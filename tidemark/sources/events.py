@@ -90,6 +90,10 @@ ISO_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-
 
 _CORRUPT = "_corrupt_record"
 
+# White space trimmed around a raw line: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+JSON_WHITESPACE = " \t\n\r\f\x0b"
+
 
 def distinct_events(events: DataFrame, *columns: str | Column) -> DataFrame:
     """Project the needed columns, then keep one row per event id.
@@ -125,7 +129,7 @@ def read_json_events(
         .option("timestampNTZFormat", CREATED_AT_FORMAT)
         .json(paths if isinstance(paths, str) else list(paths))
     )
-    not_object = F.col(_CORRUPT).isNotNull() & F.json_object_keys(F.trim(F.col(_CORRUPT))).isNull()
+    not_object = F.col(_CORRUPT).isNotNull() & ~single_json_object(F.trim(F.col(_CORRUPT), F.lit(JSON_WHITESPACE)))[0]
     return raw.select(*[F.col(f.name) for f in schema.fields], not_object.alias("corrupt"))
 
 
@@ -142,6 +146,20 @@ def flatten_for_leaderboards(events: DataFrame) -> DataFrame:
     )
 
 
+def single_json_object(text: Column) -> tuple[Column, Column]:
+    """(is one JSON object, its parsed VARIANT value) for trimmed text.
+
+    The text is parsed as the first element of ``[text,0]``: a lone object
+    yields exactly two elements, while two objects, trailing text or a
+    truncated object do not, even though a bare parse would stop after the
+    first value.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    value = F.variant_get(wrapped, "$[0]", "variant")
+    is_object = (F.json_array_length(F.to_json(wrapped)) == 2) & F.schema_of_variant(value).startswith("OBJECT")
+    return F.coalesce(is_object, F.lit(False)), value
+
+
 def archive_line_reason(line: Column) -> Column:
     """Why a raw archive line is unusable, or null when it is usable.
 
@@ -150,14 +168,13 @@ def archive_line_reason(line: Column) -> Column:
     'blank', 'not_json', 'missing_field'.  Types are read from the parsed
     VARIANT value, so a number where text is required is caught.
     """
-    text = F.trim(line)
-    v = F.try_parse_json(text)
+    text = F.trim(line, F.lit(JSON_WHITESPACE))
+    is_object, v = single_json_object(text)
 
     def kind(path: str) -> Column:
         return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
     created = F.variant_get(v, "$.created_at", "string")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     fields_ok = (
         (kind("$.id") == "STRING")
         & (kind("$.type") == "STRING")
