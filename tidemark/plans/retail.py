@@ -195,13 +195,13 @@ def unsold_products(spark: SparkSession, data_dir: str, day: str = "2026-03-05")
 def unsold_products_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per transaction date, catalogue products without a sale that day.
 
-    The list of dates is one small scalar (bounded by the calendar); each
-    product compares it with the dates it sold on, so only the output pairs
-    are ever produced.
+    The list of dates is one small scalar (bounded by the calendar) taken
+    from the per-product sets of sale dates; each product compares it with
+    the dates it sold on, so only the output pairs are ever produced.
     """
     txns = transactions(spark, data_dir).select("txn_date", "product_id")
-    all_days = txns.select(F.sort_array(F.collect_set("txn_date"))).scalar()
     sold_days = txns.groupBy("product_id").agg(F.collect_set("txn_date").alias("_sold"))
+    all_days = sold_days.select(F.explode("_sold").alias("_d")).agg(F.sort_array(F.collect_set("_d"))).scalar()
     products = catalogue(spark, data_dir).select("product_id", "name")
     missing = F.array_except(all_days, F.coalesce(F.col("_sold"), F.array().cast("array<string>")))
     return (

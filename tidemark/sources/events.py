@@ -150,13 +150,17 @@ def single_json_object(text: Column) -> tuple[Column, Column]:
     """(is one JSON object, its parsed VARIANT value) for trimmed text.
 
     The text is parsed as the first element of ``[text,0]``: a lone object
-    yields exactly two elements, while two objects, trailing text or a
-    truncated object do not, even though a bare parse would stop after the
-    first value.
+    starts with a brace and yields exactly the two elements, while two
+    objects, trailing text or a truncated object do not, even though a bare
+    parse would stop after the first value.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
     value = F.variant_get(wrapped, "$[0]", "variant")
-    is_object = (F.json_array_length(F.to_json(wrapped)) == 2) & F.schema_of_variant(value).startswith("OBJECT")
+    is_object = (
+        text.startswith("{")
+        & (F.try_variant_get(wrapped, "$[1]", "int") == 0)
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    )
     return F.coalesce(is_object, F.lit(False)), value
 
 
