@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.times import hour_start
 from tidemark.operators import keyed, sketches
 from tidemark.operators.ranking import top_k, top_k_per_group, with_position
 from tidemark.sources.allowlist import read_allowlist
@@ -131,7 +132,7 @@ def _pushes(spark: SparkSession, data_dir: str, *columns) -> DataFrame:
 
 def hourly_push_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     pushes = _pushes(spark, data_dir, _login(), "created_at", F.col("payload.size").alias("size"))
-    return pushes.groupBy(F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("hour")).agg(
+    return pushes.groupBy(hour_start(F.col("created_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("push_events"),
         F.countDistinct("login").alias("distinct_pushers"),
         F.coalesce(F.sum(F.col("size").cast("bigint")), F.lit(0)).alias("commits"),

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.times import hour_start, utc_instant, utc_wall_time
 from tidemark.operators.ranking import top_k
 from tidemark.session import run_folder
 from tidemark.sources.allowlist import read_allowlist
@@ -91,7 +92,7 @@ def stream_allowlisted_leaderboard(
 
 def run_type_hour_counts(spark: SparkSession, events: DataFrame, out_dir: str) -> ChangeLogSink:
     """Distinct events per (type, hour); late rows update their own hour."""
-    rows = events.select("id", "type", F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("hour"))
+    rows = events.select("id", "type", hour_start(F.col("created_at")).alias("hour"))
     counts = rows.dropDuplicates(["id"]).groupBy("type", "hour").agg(F.count(F.lit(1)).alias("events"))
     sink = ChangeLogSink(f"{out_dir}/result", ["type", "hour"])
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(sink), f"{out_dir}/checkpoint")
@@ -117,14 +118,14 @@ def run_hourly_push_windows(
     """
     pushes = (
         events.where(F.col("type") == F.lit(PUSH_EVENT))
-        .select("id", F.col("created_at").cast("timestamp").alias("event_time"))
+        .select("id", utc_instant(F.col("created_at")).alias("event_time"))
         .withWatermark("event_time", lateness)
         .dropDuplicatesWithinWatermark(["id"])
     )
     counts = pushes.groupBy(F.window("event_time", "1 hour")).agg(F.count(F.lit(1)).alias("push_events"))
     flat = counts.select(
-        F.col("window.start").cast("timestamp_ntz").alias("hour"),
-        F.col("window.end").cast("timestamp_ntz").alias("hour_end"),
+        utc_wall_time(F.col("window.start")).alias("hour"),
+        utc_wall_time(F.col("window.end")).alias("hour_end"),
         "push_events",
     )
     sink = AppendSink(f"{out_dir}/windows")
