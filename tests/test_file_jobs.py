@@ -10,7 +10,7 @@ import os
 import pytest
 
 from tests.compare import assert_same_rows
-from tidemark.plans import activity, reports, retail
+from tidemark.plans import activity, reports
 
 
 def _archive_rows(spark, sf_dir):

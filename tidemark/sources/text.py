@@ -8,24 +8,30 @@ earlier splits.  The per-split count table has one row per split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def _strip_scheme(path):
+def _without_file_scheme(path: Column) -> Column:
     return F.regexp_replace(path, r"^file:(//)?", "")
 
 
+def _local_root(folder: str) -> str:
+    root = folder.rstrip("/")
+    if root.startswith("file:"):
+        root = "/" + root[len("file:"):].lstrip("/")
+    return root
+
+
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One row per line of every file below ``folder``.
 
     ``file_name`` is relative to the folder, ``line_no`` counts from 1 and
-    ``line`` excludes its ``\\n`` (a carriage return before it stays).
+    ``line`` excludes its ``\\n`` (a carriage return before it stays).  Blank
+    lines are rows with empty text.
     """
-    root = folder.rstrip("/")
-    if root.startswith("file:"):
-        root = root[len("file:"):].lstrip("/")
-        root = "/" + root
     raw = (
         spark.read.option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
@@ -44,15 +50,10 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     offsets = splits.select(
         "_path", "_block", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")
     )
-    rel = F.regexp_replace(_strip_scheme(F.col("_path")), "^/*" + _quote(root.lstrip("/")) + "/", "")
+    prefix = "^/*" + re.escape(_local_root(folder).lstrip("/")) + "/"
+    relative = F.regexp_replace(_without_file_scheme(F.col("_path")), prefix, "")
     return raw.join(offsets, ["_path", "_block"]).select(
-        rel.alias("file_name"),
+        relative.alias("file_name"),
         (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).alias("line_no"),
         "line",
     )
-
-
-def _quote(text: str) -> str:
-    import re
-
-    return re.sub(r"([\\.^$|?*+()\[\]{}])", r"\\\1", text)
