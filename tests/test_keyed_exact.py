@@ -46,3 +46,11 @@ def test_hot_key_list_is_complete(spark):
     row = keyed.sorted_value_lists(df, "k", "v", name="vs").collect()[0]
     assert len(row.vs) == 200000 and row.vs[0] == 0 and row.vs[-1] == 6
     assert row.vs == sorted(row.vs)
+
+
+def test_seeded_fold(spark):
+    df = spark.createDataFrame([(1, 2), (1, 3), (2, 10)] + [(3, 10)] * 40, "k long, v long")
+    for seed in (0, 1, 5):
+        got = {r.k: r.f for r in keyed.seeded_product_by_key(df, "k", "v", {"f": seed}).collect()}
+        assert got[1] == Decimal(seed * 6) and got[2] == Decimal(seed * 10)
+        assert got[3] == (Decimal(0) if seed == 0 else None)

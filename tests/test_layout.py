@@ -42,3 +42,22 @@ def test_zip_pairs_opposite_orders(spark):
     df = spark.createDataFrame([(i, f"t{i}", f"l{i}") for i in range(5)], "n long, t string, l string")
     rows = layout.zip_by_position(df, [F.col("n")], F.col("t"), F.col("l"), "a", "b").collect()
     assert sorted((r.position, r.a, r.b) for r in rows) == [(i, f"t{i}", f"l{4 - i}") for i in range(5)]
+
+
+def test_hash_partition_of_text_keys_matches_repartition(spark):
+    df = spark.createDataFrame([(f"k{i % 13}",) for i in range(200)], "k string")
+    placed = layout.hash_partition(df, "k", 5)
+    ours = {r.k: r.p for r in placed.select("k", F.spark_partition_id().alias("p")).collect()}
+    spark_own = {r.k: r.p for r in df.repartition(5, "k").select("k", F.spark_partition_id().alias("p")).collect()}
+    assert ours == spark_own
+
+
+def test_zip_frames_requires_equal_lengths(spark):
+    import pytest
+
+    a = spark.createDataFrame([(i, f"a{i}") for i in range(4)], "i long, x string")
+    b = spark.createDataFrame([(i, f"b{i}") for i in range(4)], "j long, y string")
+    rows = layout.zip_frames(a, [F.col("i")], b, [F.col("j").desc()]).collect()
+    assert sorted((r.position, r.x, r.y) for r in rows) == [(0, "a0", "b3"), (1, "a1", "b2"), (2, "a2", "b1"), (3, "a3", "b0")]
+    with pytest.raises(ValueError):
+        layout.zip_frames(a, [F.col("i")], b.limit(3), [F.col("j")])

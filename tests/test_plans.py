@@ -66,3 +66,8 @@ def test_positions_avoid_a_single_partition_window(spark, sf0001):
     assert singles
     for i in singles:
         assert "keys=[_pid" in lines[i + 1] and "_rows" in lines[i + 1]
+
+
+def test_allowlist_semi_join_broadcasts(spark, sf0001):
+    text = plan_text(activity.allowlisted_leaderboard(spark, sf0001))
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text

@@ -94,3 +94,20 @@ def exact_product_by_key(
     if count_name:
         cols.append(F.col("_rows").alias(count_name))
     return grouped.select(*cols, product.alias(name))
+
+
+def seeded_product_by_key(
+    df: DataFrame, key: str, value: str, seeds: dict[str, int], count_name: str | None = None
+) -> DataFrame:
+    """Fold ``value`` by multiplication per key from each seed in ``seeds``
+    (output column name -> seed): the seed applied once per key times the
+    exact product, so seed 0 gives 0 even when the product overflows.  The
+    product is computed once for all seeds."""
+    product = exact_product_by_key(df, key, value, name="_p", count_name=count_name)
+    cols = [key] + ([count_name] if count_name else [])
+    for name, seed in seeds.items():
+        if seed == 0:
+            cols.append(F.lit(0).cast(_EXACT).alias(name))
+        else:
+            cols.append(F.try_multiply(F.col("_p"), F.lit(seed).cast(_EXACT)).cast(_EXACT).alias(name))
+    return product.select(*cols)

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -77,17 +78,43 @@ def zip_by_position(
     return lhs.join(rhs, "position")
 
 
+def zip_frames(
+    left: DataFrame,
+    left_order: Sequence[Column],
+    right: DataFrame,
+    right_order: Sequence[Column],
+) -> DataFrame:
+    """Pair the i-th row of ``left`` with the i-th row of ``right``, each in
+    its own total order, i from 0; columns keep their names (they must not
+    clash) next to ``position``.  Raises when the inputs differ in length.
+    """
+    left_rows, right_rows = left.count(), right.count()
+    if left_rows != right_rows:
+        raise ValueError(f"inputs differ in length: {left_rows} vs {right_rows}")
+    lhs = with_row_index(left, left_order, index="position", start=0)
+    rhs = with_row_index(right, right_order, index="position", start=0)
+    return lhs.join(rhs, "position")
+
+
 def place_by_id(df: DataFrame, partition_id: str, n: int) -> DataFrame:
     """Move each row to the physical partition its ``partition_id`` names."""
     return df.repartitionById(n, F.col(partition_id))
 
 
 def hash_partition(df: DataFrame, key: str, n: int = 4, partition_id: str = "partition_id") -> DataFrame:
-    """Place rows in ``n`` partitions by ``key mod n`` (taken non-negative),
-    so equal keys share a partition; adds the partition number as a column."""
+    """Place rows in ``n`` partitions so equal keys share a partition; adds
+    the partition number as a column.
+
+    Integer keys go to ``key mod n`` taken non-negative (key 1 of 4 lands in
+    partition 1); other keys to Spark's Murmur3 hash mod n, the placement
+    ``repartition(n, key)`` would choose.
+    """
     if n <= 0:
         raise ValueError("n must be > 0")
-    tagged = df.withColumn(partition_id, F.pmod(F.col(key), F.lit(n)).cast("int"))
+    data_type = df.schema[key].dataType
+    integral = isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
+    basis = F.col(key) if integral else F.hash(F.col(key))
+    tagged = df.withColumn(partition_id, F.pmod(basis, F.lit(n)).cast("int"))
     return place_by_id(tagged, partition_id, n)
 
 

@@ -63,13 +63,8 @@ def product_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_product_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed times the exact product, the seed applied once per customer."""
-    product = keyed.exact_product_by_key(
-        transactions(spark, data_dir), "customer_id", "quantity", name="_p"
-    )
-    return product.select(
-        "customer_id",
-        F.lit(0).cast("decimal(38,0)").alias("fold_seed_0"),
-        F.col("_p").alias("fold_seed_1"),
+    return keyed.seeded_product_by_key(
+        transactions(spark, data_dir), "customer_id", "quantity", {"fold_seed_0": 0, "fold_seed_1": 1}
     )
 
 
