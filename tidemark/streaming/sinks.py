@@ -46,9 +46,18 @@ def read_table_stream(
 def table_stream(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the table ``<data_dir>/<name>.parquet`` with its stored schema."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
-    return read_table_stream(spark, data_dir, schema, f"{name}.parquet", max_files_per_trigger)
+    """Stream the table ``<data_dir>/<name>.parquet`` with its stored schema.
+
+    A table stored as one file is picked out of its folder by name; a table
+    stored as a folder of part files is streamed as that folder.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    batch = spark.read.parquet(path)
+    files = batch.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    if single_file:
+        return read_table_stream(spark, data_dir, batch.schema, f"{name}.parquet", max_files_per_trigger)
+    return read_table_stream(spark, path, batch.schema, None, max_files_per_trigger)
 
 
 def _batch_path(path: str, batch_id: int) -> str:
