@@ -3,7 +3,9 @@
 Files are split into byte ranges and read in parallel.  Line numbers come from
 the reader itself: rows of one file split arrive in order within a task, so a
 row's number is its rank inside the split plus the line count of the file's
-earlier splits.  The per-split count table has one row per split.
+earlier splits.  The per-split offsets table has one row per input split (its
+size follows the task count of the scan, not the row count), so it is
+broadcast to the scan rather than shuffling every line to meet it.
 """
 
 from __future__ import annotations
@@ -52,7 +54,7 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
     prefix = "^/*" + re.escape(_local_root(folder).lstrip("/")) + "/"
     relative = F.regexp_replace(_without_file_scheme(F.col("_path")), prefix, "")
-    return raw.join(offsets, ["_path", "_block"]).select(
+    return raw.join(F.broadcast(offsets), ["_path", "_block"]).select(
         relative.alias("file_name"),
         (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).alias("line_no"),
         "line",
