@@ -179,8 +179,17 @@ def staff_activity_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# White space trimmed before comparing logins loosely: the characters that
+# Python's str.strip() removes (ASCII controls 09-0D and 1C-1F, space, and
+# the Unicode space separators and line/paragraph separators).
+LOOSE_WHITESPACE = (
+    "\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000"
+)
+
+
 def _normalised(login):
-    return F.lower(F.regexp_replace(login, r"(?U)^\s+|\s+$", ""))
+    edges = f"^[{LOOSE_WHITESPACE}]+|[{LOOSE_WHITESPACE}]+$"
+    return F.lower(F.regexp_replace(login, edges, ""))
 
 
 def allowlist_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
