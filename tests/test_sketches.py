@@ -40,8 +40,10 @@ def test_approx_distinct_within_bounds(spark, sf001):
     approx = {r.repo_id: r.distinct_pushers for r in activity.approx_distinct_pushers_by_repo(spark, sf001).collect()}
     errs = [abs(approx[k] - v) / v for k, v in exact.items() if v]
     assert max(errs) <= 0.10 and sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
-    txns = retail.transactions(spark, sf001)
-    exact_days = {r.txn_date: r.c for r in txns.groupBy("txn_date").agg(F.countDistinct("customer_id").alias("c")).collect()}
+    from tests.compare import run_sql
+    from tidemark.plans import retail_sql
+
+    exact_days = {d: c for d, c, _ in run_sql(sf001, retail_sql.APPROX_DISTINCT_CUSTOMERS_BY_DAY_EXACT_SQL)}
     for r in keyed.approx_distinct_customers_by_day(spark, sf001).collect():
         assert abs(r.customers - exact_days[r.txn_date]) <= 0.02 * exact_days[r.txn_date]
 

@@ -85,7 +85,7 @@ ARCHIVE_SCHEMA = T.StructType(
 )
 
 # created_at in the JSON files is ISO-8601 UTC text such as 2026-03-02T00:27:55Z.
-CREATED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]'Z'"
+CREATED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]'Z'"
 ISO_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
 
 _CORRUPT = "_corrupt_record"
