@@ -6,7 +6,8 @@ incoming lines, then appends only the lines whose key is not yet stored
 it after a stop, or receiving a file twice adds nothing.  Bad lines go once
 each to a quarantine table with their reason.
 
-Transaction tables are partitioned by the file's date; the anti-join reads
+Each batch is parsed once and kept on executor disks while its valid and
+bad lines are written.  Transaction tables are partitioned by the file's date; the anti-join reads
 only the partitions of the dates being loaded, so a daily load touches one
 day of stored keys, not the whole history.  The catalogue is small and is
 rebuilt from its ledger of valid lines after each load: the latest line of
@@ -15,6 +16,10 @@ each product wins.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +86,18 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
+@contextmanager
+def _parsed_once(parsed: DataFrame) -> Iterator[DataFrame]:
+    """Keep the parsed batch on executor disks while its valid and bad lines
+    are written, so the input is read and parsed once.  Parsing is
+    deterministic, so blocks lost with an executor are simply recomputed."""
+    kept = parsed.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def _append_new(
     spark: SparkSession,
     rows: DataFrame,
@@ -109,11 +126,11 @@ def load_transactions(spark: SparkSession, lines: DataFrame, table_dir: str) ->
     ``<table_dir>/quarantine``; returns both paths."""
     base = table_dir.rstrip("/")
     parsed = parse_transaction_lines(lines).withColumn("file_date", file_date(F.col("file_name")))
-    parsed = parsed.checkpoint(eager=True)
-    good = parsed.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS, "file_date")
-    bad = parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS, "file_date")
-    _append_new(spark, good, f"{base}/transactions", TRANSACTION_SCHEMA, "file_date")
-    _append_new(spark, bad, f"{base}/quarantine", QUARANTINE_SCHEMA, "file_date")
+    with _parsed_once(parsed) as rows:
+        good = rows.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS, "file_date")
+        bad = rows.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS, "file_date")
+        _append_new(spark, good, f"{base}/transactions", TRANSACTION_SCHEMA, "file_date")
+        _append_new(spark, bad, f"{base}/quarantine", QUARANTINE_SCHEMA, "file_date")
     return {"transactions": f"{base}/transactions", "quarantine": f"{base}/quarantine"}
 
 
@@ -128,12 +145,12 @@ def load_catalogue(spark: SparkSession, lines: DataFrame, table_dir: str) -> dic
     quarantine, and ``<table_dir>/catalogue`` is rebuilt from the ledger
     with one current row per product id."""
     base = table_dir.rstrip("/")
-    parsed = parse_product_lines(lines).checkpoint(eager=True)
-    good = parsed.where(F.col("reason").isNull()).select(*PRODUCT_LINE_COLUMNS)
-    bad = parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     quarantine_schema = T.StructType(QUARANTINE_SCHEMA.fields[:4])
-    _append_new(spark, good, f"{base}/ledger", PRODUCT_LEDGER_SCHEMA)
-    _append_new(spark, bad, f"{base}/quarantine", quarantine_schema)
+    with _parsed_once(parse_product_lines(lines)) as rows:
+        good = rows.where(F.col("reason").isNull()).select(*PRODUCT_LINE_COLUMNS)
+        bad = rows.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+        _append_new(spark, good, f"{base}/ledger", PRODUCT_LEDGER_SCHEMA)
+        _append_new(spark, bad, f"{base}/quarantine", quarantine_schema)
     ledger = read_or_empty(spark, f"{base}/ledger", PRODUCT_LEDGER_SCHEMA)
     current_products(ledger).write.mode("overwrite").parquet(f"{base}/catalogue")
     return {"catalogue": f"{base}/catalogue", "ledger": f"{base}/ledger", "quarantine": f"{base}/quarantine"}
