@@ -54,17 +54,16 @@ def apply_discount(
     """Cut ``rate`` off the amount of eligible rows, rounding half away from
     zero to four places; adds ``discounted``.  With ``keep_original`` the
     undiscounted amount stays as ``original_amount``."""
-    hit = eligible(product_id, min_quantity)
-    new_amount = F.round(F.col("amount") * discount_factor(rate), 4).cast("decimal(18,4)")
-    cols = [c for c in txns.columns if c != "amount"]
-    out = txns.select(
-        *cols,
-        F.when(hit, new_amount).otherwise(F.col("amount")).alias("amount"),
-        F.coalesce(hit, F.lit(False)).alias("discounted"),
-        *([F.col("amount").alias("original_amount")] if keep_original else []),
-    )
-    order = [c for c in txns.columns] + ["discounted"] + (["original_amount"] if keep_original else [])
-    return out.select(*order)
+    hit = F.coalesce(eligible(product_id, min_quantity), F.lit(False))
+    cut = F.round(F.col("amount") * discount_factor(rate), 4).cast("decimal(18,4)")
+    columns = [
+        F.when(hit, cut).otherwise(F.col("amount")).alias("amount") if c == "amount" else F.col(c)
+        for c in txns.columns
+    ]
+    columns.append(hit.alias("discounted"))
+    if keep_original:
+        columns.append(F.col("amount").alias("original_amount"))
+    return txns.select(*columns)
 
 
 def add_bonus_items(
@@ -76,30 +75,26 @@ def add_bonus_items(
     """Each row with ``is_bonus`` false, plus one free bonus row per row of
     the trigger product bought at least ``min_quantity`` at a time.
 
+    The bonus row keeps the file, line, date, time and customer of its row;
+    it is product ``bonus_product``, quantity 1, amount 0 and not discounted.
     A narrow one-to-many expansion (``inline`` over a one- or two-element
     array), so it runs in the same stage as the scan with no shuffle.
     """
-    extra = [c for c in discounted.columns if c not in PROMOTED_COLUMNS]
-    base = [
-        F.col(c) for c in PROMOTED_COLUMNS if c != "is_bonus"
-    ] + [F.col(c) for c in extra]
-    row = F.struct(*base, F.lit(False).alias("is_bonus"))
+    zero = F.lit(Decimal("0")).cast("decimal(18,4)")
     bonus_values = {
         "product_id": F.lit(bonus_product).cast("bigint"),
         "quantity": F.lit(1).cast("int"),
-        "amount": F.lit(Decimal("0")).cast("decimal(18,4)"),
+        "amount": zero,
         "discounted": F.lit(False),
+        "original_amount": zero,
     }
-    bonus = F.struct(
-        *[bonus_values.get(c, F.col(c)).alias(c) for c in PROMOTED_COLUMNS if c != "is_bonus"],
-        *[
-            (F.lit(Decimal("0")).cast("decimal(18,4)") if c == "original_amount" else F.col(c)).alias(c)
-            for c in extra
-        ],
-        F.lit(True).alias("is_bonus"),
-    )
+    names = [c for c in PROMOTED_COLUMNS if c != "is_bonus"]
+    names += [c for c in discounted.columns if c not in PROMOTED_COLUMNS]
+    row = F.struct(*[F.col(c) for c in names], F.lit(False).alias("is_bonus"))
+    bonus = F.struct(*[bonus_values.get(c, F.col(c)).alias(c) for c in names], F.lit(True).alias("is_bonus"))
     hit = F.coalesce(eligible(trigger_product, min_quantity), F.lit(False))
     rows = F.when(hit, F.array(row, bonus)).otherwise(F.array(row))
+    extra = names[len(PROMOTED_COLUMNS) - 1:]
     return discounted.select(F.inline(rows)).select(*PROMOTED_COLUMNS, *extra)
 
 
