@@ -61,6 +61,18 @@ def test_push_counts_across_batches_and_restart(spark, sf0001, split_events, tmp
     assert_same_rows(sink.read(spark).collect(), activity.count_by_nested_field(spark, sf0001).collect())
 
 
+def test_change_log_snapshots(spark, sf0001, split_events, tmp_path):
+    from tidemark.streaming.sinks import ChangeLogSink, run_to_end
+
+    schema = spark.read.parquet(f"{sf0001}/gh_events.parquet").schema
+    out = str(tmp_path / "snap")
+    sink = ChangeLogSink(f"{out}/result", ["login"], snapshot_every=2)
+    counts = ev.push_counts_stream(_stream(spark, split_events, schema, 1))
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(sink), f"{out}/checkpoint")
+    assert spark.read.parquet(f"{out}/result/snapshots").select("batch_id").distinct().count() >= 2
+    assert_same_rows(sink.read(spark).collect(), activity.count_by_nested_field(spark, sf0001).collect())
+
+
 def test_leaderboard_and_type_hours(spark, sf0001, split_events, tmp_path):
     schema = spark.read.parquet(f"{sf0001}/gh_events.parquet").schema
     allow = read_allowlist(spark, f"{sf0001}/staff_logins.parquet", fmt="parquet")

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,20 +66,49 @@ def _batch_path(path: str, batch_id: int) -> str:
 
 
 class ChangeLogSink:
-    """Updatable result table: latest row per key across batches."""
+    """Updatable result table: latest row per key across batches.
 
-    def __init__(self, path: str, key: Sequence[str]):
-        self.path = path
+    Each batch appends its changed rows under ``changes/``; every
+    ``snapshot_every`` batches the latest row per key is also written under
+    ``snapshots/``, so readers combine the newest snapshot with the changes
+    after it instead of rescanning the whole log.  A replayed batch
+    overwrites its own change and snapshot folders.
+    """
+
+    def __init__(self, path: str, key: Sequence[str], snapshot_every: int = 50):
+        self.path = path.rstrip("/")
         self.key = list(key)
+        self.snapshot_every = snapshot_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(self.path, batch_id))
+        batch.write.mode("overwrite").parquet(_batch_path(f"{self.path}/changes", batch_id))
+        if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            latest = self._latest(batch.sparkSession, upto=batch_id)
+            latest.write.mode("overwrite").parquet(_batch_path(f"{self.path}/snapshots", batch_id))
+
+    def _latest(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        changes = spark.read.parquet(f"{self.path}/changes")
+        if upto is not None:
+            changes = changes.where(F.col(BATCH) <= upto)
+        try:
+            snapshots = spark.read.parquet(f"{self.path}/snapshots")
+        except AnalysisException:
+            snapshots, newest = None, None
+        else:
+            if upto is not None:
+                snapshots = snapshots.where(F.col(BATCH) < upto)
+            newest = snapshots.agg(F.max(BATCH)).scalar()
+        if newest is not None:
+            base = snapshots.where(F.col(BATCH) == newest)
+            changes = base.unionByName(changes.where(F.col(BATCH) > newest))
+        values = [c for c in changes.columns if c not in self.key and c != BATCH]
+        latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_latest")
+        return changes.groupBy(*self.key).agg(latest, F.max(BATCH).alias(BATCH)).select(
+            *self.key, *[F.col(f"_latest.{c}").alias(c) for c in values], BATCH
+        )
 
     def read(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.path)
-        values = [c for c in log.columns if c not in self.key and c != BATCH]
-        latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_latest")
-        return log.groupBy(*self.key).agg(latest).select(*self.key, *[F.col(f"_latest.{c}").alias(c) for c in values])
+        return self._latest(spark).drop(BATCH)
 
 
 class ReplaceSink:
@@ -110,7 +140,7 @@ class AppendSink:
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         try:
             return spark.read.parquet(self.path).drop(BATCH)
-        except Exception:
+        except AnalysisException:
             if schema is None:
                 raise
             return spark.createDataFrame([], schema)
