@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from tidemark.plans import activity, keyed, retail
 
 
+def _explain(df, mode: str) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode=mode)
+    return out.getvalue()
+
+
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as printed by explain()."""
+    return _explain(df, "simple")
 
 
 def optimized(df) -> str:
-    return df._jdf.queryExecution().optimizedPlan().toString()
+    """The optimized logical plan section of explain(extended)."""
+    text = _explain(df, "extended")
+    start = text.index("== Optimized Logical Plan ==")
+    return text[start:text.index("== Physical Plan ==")]
 
 
 JVM_ONLY = [
@@ -65,7 +79,7 @@ def test_positions_avoid_a_single_partition_window(spark, sf0001):
     singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
     assert singles
     for i in singles:
-        assert "keys=[_pid" in lines[i + 1] and "_rows" in lines[i + 1]
+        assert "HashAggregate(keys=[_pid" in lines[i + 1]
 
 
 def test_allowlist_semi_join_broadcasts(spark, sf0001):
