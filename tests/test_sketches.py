@@ -13,7 +13,10 @@ from tidemark.plans import activity, keyed, retail
 def test_heavy_hitters_error_bound(spark):
     # 30% of rows on one key, a long tail elsewhere, spread over many tasks.
     df = spark.range(300000).select(
-        F.when(F.col("id") % 10 < 3, F.lit("hot")).otherwise((F.col("id") % 5003).cast("string")).alias("k")
+        F.when(F.col("id") % 10 < 3, F.lit("hot"))
+        .when(F.col("id") % 50 == 5, F.lit(None))
+        .otherwise((F.col("id") % 5003).cast("string"))
+        .alias("k")
     ).repartition(16)
     n = 300000
     est = {r.k: r.est for r in sketches.heavy_hitters(df, "k", capacity=200).collect()}
@@ -21,6 +24,7 @@ def test_heavy_hitters_error_bound(spark):
     for k, e in est.items():
         assert exact[k] - n / 201 <= e <= exact[k]
     assert abs(est["hot"] - exact["hot"]) <= n / 201
+    assert abs(est[None] - exact[None]) <= n / 201
 
 
 def test_approx_top_pushers_bounds(spark, sf001):

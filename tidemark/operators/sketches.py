@@ -30,24 +30,34 @@ def approx_distinct(value: str | Column, lg_k: int = 14) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double")
 
 
-def _misra_gries(capacity: int, key_type: T.DataType):
+class _NullKey:
+    """Stands for a null key inside a summary (null is a key like any other)."""
+
+    def __hash__(self) -> int:
+        return 0
+
+    def __eq__(self, other) -> bool:
+        return isinstance(other, _NullKey)
+
+
+def _misra_gries(capacity: int):
+    null_key = _NullKey()
+
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        null_key = object()
+        counters = pd.Series(dtype="int64")
         for batch in batches:
             keys = batch["key"].astype(object).where(batch["key"].notna(), null_key)
-            for k, c in keys.value_counts(sort=False).items():
-                counters[k] = counters.get(k, 0) + int(c)
+            counters = counters.add(keys.value_counts(sort=False), fill_value=0).astype("int64")
             if len(counters) > capacity:
                 # Decrement every counter by the (capacity + 1)-th largest
                 # count and keep the positive ones: at most `capacity` remain.
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: c - cut for k, c in counters.items() if c > cut}
-        if counters:
+                cut = counters.nlargest(capacity + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        if len(counters):
             yield pd.DataFrame(
                 {
-                    "key": [None if k is null_key else k for k in counters],
-                    "est": list(counters.values()),
+                    "key": [None if isinstance(k, _NullKey) else k for k in counters.index],
+                    "est": counters.to_numpy(),
                 }
             )
 
@@ -64,9 +74,7 @@ def heavy_hitters(df: DataFrame, key: str, capacity: int = 2000) -> DataFrame:
     out_schema = T.StructType(
         [T.StructField("key", key_type, True), T.StructField("est", T.LongType(), False)]
     )
-    summaries = df.select(F.col(key).alias("key")).mapInPandas(
-        _misra_gries(capacity, key_type), out_schema
-    )
+    summaries = df.select(F.col(key).alias("key")).mapInPandas(_misra_gries(capacity), out_schema)
     return summaries.groupBy("key").agg(F.sum("est").alias("est")).withColumnRenamed("key", key)
 
 
