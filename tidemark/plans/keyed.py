@@ -139,6 +139,6 @@ def approx_spend_quantiles(
 
 def approx_distinct_customers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions(spark, data_dir).groupBy("txn_date").agg(
-        sketches.approx_distinct("customer_id", lg_k=17).alias("customers"),
+        sketches.approx_distinct("customer_id", lg_k=16).alias("customers"),
         F.count(F.lit(1)).alias("txn_count"),
     )
