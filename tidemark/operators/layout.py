@@ -133,7 +133,7 @@ def even_partition(
     if n <= 0:
         raise ValueError("n must be > 0")
     indexed = with_row_index(df, order, index=position, start=0, total="_n")
-    slot = F.floor(((F.col(position) + 1) * F.lit(n) - 1) / F.col("_n")).cast("int")
+    slot = F.expr(f"((`{position}` + 1) * {int(n)} - 1) div _n").cast("int")
     tagged = indexed.withColumn(partition_id, slot).drop("_n")
     return place_by_id(tagged, partition_id, n)
 
