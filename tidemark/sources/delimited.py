@@ -47,9 +47,13 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
     Rows sharing a line key are copies, so de-duplicating whole rows is the
     same and plans as a hash aggregate on the key columns.  The key is close
-    to unique, so no task receives a hot key.
+    to unique, so no task receives a hot key.  On a stream the de-duplication
+    state holds only the line key, not the line text.
     """
-    return lines.select("file_name", "line_no", "line").distinct()
+    rows = lines.select("file_name", "line_no", "line")
+    if lines.isStreaming:
+        return rows.dropDuplicates(LINE_KEY)
+    return rows.distinct()
 
 
 def _first_failure(checks: list[tuple[str, Column]]) -> Column:
