@@ -61,6 +61,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("data_dir")
     p.add_argument("out")
     args = parser.parse_args(argv)
+    job = _job(args.name) if args.command == "job" else None
 
     spark = _session(f"tidemark-{args.command}")
     if args.command == "daily-report":
@@ -72,7 +73,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "load-catalogue":
         print(loads.load_catalogue(spark, read_table(spark, args.data_dir, "product_lines"), args.table_dir))
     else:
-        _job(args.name)(spark, args.data_dir).write.mode("overwrite").parquet(args.out)
+        job(spark, args.data_dir).write.mode("overwrite").parquet(args.out)
 
 
 if __name__ == "__main__":
