@@ -32,9 +32,10 @@ def _session(app: str) -> SparkSession:
 
 
 def _job(name: str):
+    """A job function defined in one of the job modules."""
     for module in JOB_MODULES:
         fn = getattr(module, name, None)
-        if callable(fn) and not name.startswith("_"):
+        if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", None) == module.__name__:
             return fn
     raise SystemExit(f"unknown job: {name}")
 
