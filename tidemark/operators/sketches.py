@@ -15,7 +15,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -30,20 +30,25 @@ def approx_distinct(value: str | Column, lg_k: int = 14) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double")
 
 
-class _NullKey:
-    """Stands for a null key inside a summary (null is a key like any other)."""
+def _misra_gries(capacity: int):
+    """The per-task summary function.
+
+    Self-contained (its null-key marker is defined here) so that Python
+    workers can run it without importing this package.
+    """
 
-    def __hash__(self) -> int:
-        return 0
+    class NullKey:
+        """Stands for a null key inside a summary (null is a key like any other)."""
 
-    def __eq__(self, other) -> bool:
-        return isinstance(other, _NullKey)
+        def __hash__(self) -> int:
+            return 0
 
+        def __eq__(self, other) -> bool:
+            return isinstance(other, NullKey)
 
-def _misra_gries(capacity: int):
-    null_key = _NullKey()
+    null_key = NullKey()
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarise(batches):
         counters = pd.Series(dtype="int64")
         for batch in batches:
             keys = batch["key"].astype(object).where(batch["key"].notna(), null_key)
@@ -56,7 +61,7 @@ def _misra_gries(capacity: int):
         if len(counters):
             yield pd.DataFrame(
                 {
-                    "key": [None if isinstance(k, _NullKey) else k for k in counters.index],
+                    "key": [None if isinstance(k, NullKey) else k for k in counters.index],
                     "est": counters.to_numpy(),
                 }
             )
