@@ -13,6 +13,7 @@ restart from the checkpoint never repeats or drops rows.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -54,8 +55,12 @@ def table_stream(
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     batch = spark.read.parquet(path)
-    files = batch.inputFiles()
-    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in path and os.path.exists(local):
+        single_file = os.path.isfile(local)
+    else:
+        files = batch.inputFiles()
+        single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
     if single_file:
         return read_table_stream(spark, data_dir, batch.schema, f"{name}.parquet", max_files_per_trigger)
     return read_table_stream(spark, path, batch.schema, None, max_files_per_trigger)
