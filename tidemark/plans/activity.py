@@ -32,6 +32,7 @@ def _count_order():
 
 
 def events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded event archive table ``gh_events``."""
     return read_table(spark, data_dir, "gh_events")
 
 
@@ -41,6 +42,7 @@ def allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_allowlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct allowlist logins, compared exactly; a missing table is an error."""
     return allowlist(spark, data_dir)
 
 
@@ -64,6 +66,7 @@ def keep_allowlisted(df: DataFrame, allow: DataFrame, column: str = "login") ->
 
 
 def allowlisted_top(archive: DataFrame, allow: DataFrame, n: int = 10, event_type: str = PUSH_EVENT) -> DataFrame:
+    """The ``n`` allowlisted logins with the most events of one type, ties by login."""
     counts = keep_allowlisted(push_counts(archive, event_type), allow)
     return top_k(counts, _count_order(), n).select("position", "login", "push_count")
 
@@ -72,6 +75,7 @@ def allowlisted_top(archive: DataFrame, allow: DataFrame, n: int = 10, event_typ
 # Jobs over a data folder
 
 def filter_event_type(spark: SparkSession, data_dir: str, event_type: str = PUSH_EVENT) -> DataFrame:
+    """Distinct events of one type (exact match): id, login, repo_name, created_at."""
     return distinct_events(
         of_type(events(spark, data_dir), event_type),
         _login(),
@@ -81,36 +85,43 @@ def filter_event_type(spark: SparkSession, data_dir: str, event_type: str = PUSH
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` push events with the smallest numeric ids, with positions."""
     rows = filter_event_type(spark, data_dir).withColumn("_id_num", F.col("id").try_cast("bigint"))
     order = [F.col("_id_num").asc_nulls_last(), F.col("id").asc()]
     return top_k(rows, order, n).select("position", "id", "login", "repo_name", "created_at")
 
 
 def count_by_nested_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct push events per actor login (null login included)."""
     return push_counts(events(spark, data_dir))
 
 
 def sort_by_count_desc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every login ranked by push count, most first, ties by login (null last)."""
     return with_position(count_by_nested_field(spark, data_dir), _count_order()).select(
         "position", "login", "push_count"
     )
 
 
 def top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` logins with the most push events, before any allowlist."""
     return top_k(count_by_nested_field(spark, data_dir), _count_order(), n, position_type="bigint").select(
         "position", "login", "push_count"
     )
 
 
 def allowlist_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Push counts of logins equal to an allowlist entry, each login once."""
     return keep_allowlisted(count_by_nested_field(spark, data_dir), allowlist(spark, data_dir))
 
 
 def allowlisted_leaderboard(spark: SparkSession, data_dir: str, n: int = 10, event_type: str = PUSH_EVENT) -> DataFrame:
+    """Top ``n`` allowlisted logins by push events: the whole leaderboard job over the tables."""
     return allowlisted_top(events(spark, data_dir), allowlist(spark, data_dir), n, event_type)
 
 
 def leaderboard_by_event_type(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Per event type, the ``n`` allowlisted logins with the most events."""
     distinct = distinct_events(events(spark, data_dir), "type", _login())
     counts = keep_allowlisted(distinct, allowlist(spark, data_dir)).groupBy("type", "login").agg(
         F.count(F.lit(1)).alias("event_count")
@@ -120,6 +131,7 @@ def leaderboard_by_event_type(spark: SparkSession, data_dir: str, n: int = 10) -
 
 
 def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct events per type, positioned in ascending type order."""
     counts = distinct_events(events(spark, data_dir), "type").groupBy("type").agg(
         F.count(F.lit(1)).alias("event_count")
     )
@@ -131,6 +143,7 @@ def _pushes(spark: SparkSession, data_dir: str, *columns) -> DataFrame:
 
 
 def hourly_push_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event-time hour: push events, distinct pushers and pushed commits."""
     pushes = _pushes(spark, data_dir, _login(), "created_at", F.col("payload.size").alias("size"))
     return pushes.groupBy(hour_start(F.col("created_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("push_events"),
@@ -140,6 +153,7 @@ def hourly_push_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repo_push_leaderboard(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` repositories that received the most pushed commits."""
     pushes = _pushes(
         spark, data_dir, F.col("repo.id").alias("repo_id"), F.col("repo.name").alias("name"),
         F.col("payload.size").alias("size"),
@@ -216,6 +230,7 @@ def allowlist_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commit_counts_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits listed in push events per author email, with repos and pushers."""
     pushes = _pushes(spark, data_dir, _login(), F.col("repo.id").alias("repo_id"), F.col("payload.commits").alias("commits"))
     entries = pushes.select("login", "repo_id", F.explode("commits").alias("c")).select(
         "login", "repo_id", F.col("c.author.email").alias("email"), F.col("c.distinct").alias("is_distinct")
@@ -229,6 +244,7 @@ def commit_counts_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_pushers_by_repo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct pushing logins and push events per repository."""
     pushes = _pushes(spark, data_dir, _login(), F.col("repo.id").alias("repo_id"))
     return pushes.groupBy("repo_id").agg(
         F.countDistinct("login").alias("distinct_pushers"), F.count(F.lit(1)).alias("push_events")
@@ -236,6 +252,7 @@ def distinct_pushers_by_repo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_pushers_by_repo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct pushing logins per repository (HLL sketch), exact push count."""
     pushes = _pushes(spark, data_dir, _login(), F.col("repo.id").alias("repo_id"))
     return pushes.groupBy("repo_id").agg(
         sketches.approx_distinct("login", lg_k=14).alias("distinct_pushers"),
@@ -244,6 +261,7 @@ def approx_distinct_pushers_by_repo(spark: SparkSession, data_dir: str) -> DataF
 
 
 def approx_top_pushers(spark: SparkSession, data_dir: str, n: int = 10, capacity: int = 2000) -> DataFrame:
+    """Approximate top ``n`` pushers from mergeable Misra-Gries summaries."""
     pushes = _pushes(spark, data_dir, _login())
     est = sketches.heavy_hitters(pushes, "login", capacity).withColumnRenamed("est", "est_count")
     order = [F.col("est_count").desc(), F.col("login").asc_nulls_last()]
@@ -251,6 +269,7 @@ def approx_top_pushers(spark: SparkSession, data_dir: str, n: int = 10, capacity
 
 
 def repo_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository: events, pushes, distinct actors, commits, first and last activity."""
     rows = distinct_events(
         events(spark, data_dir),
         "type",
@@ -271,6 +290,7 @@ def repo_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def actor_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per actor and event day: events, pushes and distinct repositories."""
     rows = distinct_events(
         events(spark, data_dir),
         "type",
@@ -286,6 +306,7 @@ def actor_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def truncated_push_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository, push events listing fewer commits than pushed, and the gap."""
     pushes = _pushes(
         spark, data_dir, F.col("repo.id").alias("repo_id"), F.col("payload.size").alias("size"),
         F.col("payload.commits").alias("commits"),
@@ -308,6 +329,7 @@ def key_skew_report(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
 
 
 def archive_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusable raw archive lines per file and reason."""
     lines = classify_archive_lines(read_table(spark, data_dir, "archive_lines"))
     return (
         lines.where(F.col("reason").isNotNull())

@@ -135,6 +135,7 @@ def load_transactions(spark: SparkSession, lines: DataFrame, table_dir: str) ->
 
 
 def read_transactions_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The loaded typed transactions table, without its partition column."""
     return read_or_empty(spark, f"{table_dir.rstrip('/')}/transactions", TRANSACTION_SCHEMA).select(
         *TRANSACTION_COLUMNS
     )
@@ -157,4 +158,5 @@ def load_catalogue(spark: SparkSession, lines: DataFrame, table_dir: str) -> dic
 
 
 def read_catalogue_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The loaded catalogue table: one current row per product id."""
     return spark.read.parquet(f"{table_dir.rstrip('/')}/catalogue")

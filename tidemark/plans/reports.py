@@ -97,6 +97,7 @@ def daily_report(day_txns: DataFrame, products: DataFrame, n: int = 10) -> DataF
 
 
 def store_files_of_day(file_name: Column, day: str) -> Column:
+    """True for store files of one day, named ``txn/<day>/...``."""
     return file_name.startswith(f"txn/{day}/")
 
 

@@ -40,6 +40,7 @@ def catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promoted(spark: SparkSession, data_dir: str, keep_original: bool = False) -> DataFrame:
+    """Promoted transactions: discount first, then one bonus row per qualifying line."""
     return promo.promote(transactions(spark, data_dir), keep_original=keep_original)
 
 
@@ -53,6 +54,7 @@ def flag_promotions(
     bonus_product: int = promo.BONUS_TRIGGER_PRODUCT,
     bonus_min_quantity: int = promo.BONUS_MIN_QUANTITY,
 ) -> DataFrame:
+    """Each line with whether the discount and the bonus rule apply to it."""
     return txns.select(
         "file_name",
         "line_no",
@@ -65,6 +67,7 @@ def flag_promotions(
 
 
 def promoted_counts(promoted_rows: DataFrame) -> DataFrame:
+    """Promoted row count and how many of them are bonus rows."""
     return promoted_rows.agg(
         F.count(F.lit(1)).alias("promoted_rows"),
         F.coalesce(F.sum(F.col("is_bonus").cast("bigint")), F.lit(0)).cast("bigint").alias("bonus_rows"),
@@ -72,16 +75,19 @@ def promoted_counts(promoted_rows: DataFrame) -> DataFrame:
 
 
 def txn_count_by_customer(promoted_rows: DataFrame) -> DataFrame:
+    """Promoted rows per customer, bonus rows included."""
     return promoted_rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("txn_count"))
 
 
 def spend_by_customer(promoted_rows: DataFrame) -> DataFrame:
+    """Exact promoted spend per customer."""
     return promoted_rows.groupBy("customer_id").agg(
         F.sum("amount").cast(MONEY_TOTAL).alias("total_amount")
     )
 
 
 def revenue_by_product(txns: DataFrame) -> DataFrame:
+    """Exact raw revenue and line count per product."""
     return txns.groupBy("product_id").agg(
         F.sum("amount").cast(MONEY_TOTAL).alias("revenue"),
         F.count(F.lit(1)).alias("txn_count"),
@@ -100,6 +106,7 @@ def _name_order():
 
 
 def revenue_report(txns: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` sold catalogue products first by name (binary order), then id."""
     return top_k(revenue_with_products(txns, products), _name_order(), n).select(
         "position", "product_id", "name", "revenue", "total_value", "items_num"
     )
@@ -117,10 +124,12 @@ def products_not_sold(products: DataFrame, txns: DataFrame) -> DataFrame:
 # Jobs over a data folder
 
 def scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid catalogue lines; a product id may occur on several."""
     return valid_product_lines(read_table(spark, data_dir, "product_lines"))
 
 
 def promo_eligible(spark: SparkSession, data_dir: str, **rules) -> DataFrame:
+    """Valid lines flagged for the discount and the bonus rule."""
     return flag_promotions(transactions(spark, data_dir), **rules)
 
 
@@ -131,6 +140,7 @@ def apply_discount(
     product_id: int = promo.DISCOUNT_PRODUCT,
     min_quantity: int = promo.DISCOUNT_MIN_QUANTITY,
 ) -> DataFrame:
+    """Valid lines with the discount applied to qualifying rows."""
     return promo.apply_discount(transactions(spark, data_dir), product_id, min_quantity, rate)
 
 
@@ -141,53 +151,65 @@ def add_bonus_items(
     trigger_product: int = promo.BONUS_TRIGGER_PRODUCT,
     min_quantity: int = promo.BONUS_MIN_QUANTITY,
 ) -> DataFrame:
+    """Discounted lines plus one free bonus row per qualifying line."""
     discounted = promo.apply_discount(transactions(spark, data_dir))
     return promo.add_bonus_items(discounted, trigger_product, min_quantity, bonus_product)
 
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promoted row count and bonus row count."""
     return promoted_counts(promoted(spark, data_dir))
 
 
 def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promoted rows per customer."""
     return txn_count_by_customer(promoted(spark, data_dir))
 
 
 def fold_sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promoted spend per customer."""
     return spend_by_customer(promoted(spark, data_dir))
 
 
 def most_active_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer with the most promoted rows (ties to the smaller id)."""
     return arg_max(count_by_key(spark, data_dir), "txn_count", "customer_id")
 
 
 def top_spending_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer with the largest promoted spend (ties to the smaller id)."""
     return arg_max(fold_sum_by_key(spark, data_dir), "total_amount", "customer_id")
 
 
 def top_spenders(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` customers with the largest promoted spend."""
     order = [F.col("total_amount").desc(), F.col("customer_id").asc()]
     return top_k(fold_sum_by_key(spark, data_dir), order, n)
 
 
 def sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw revenue and line count per product."""
     return revenue_by_product(transactions(spark, data_dir))
 
 
 def join_revenue_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw revenue of products that are also in the catalogue, with their details."""
     return revenue_with_products(transactions(spark, data_dir), catalogue(spark, data_dir))
 
 
 def sort_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sold catalogue products with raw revenue, positioned by name then id."""
     joined = join_revenue_products(spark, data_dir).select("product_id", "name", "revenue")
     return with_position(joined, _name_order()).select("position", "product_id", "name", "revenue")
 
 
 def product_revenue_report(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` sold catalogue products by name, with raw revenue."""
     return revenue_report(transactions(spark, data_dir), catalogue(spark, data_dir), n)
 
 
 def unsold_products(spark: SparkSession, data_dir: str, day: str = "2026-03-05") -> DataFrame:
+    """Catalogue products without a valid line dated ``day``."""
     day_txns = transactions(spark, data_dir).where(F.col("txn_date") == F.lit(day))
     return products_not_sold(catalogue(spark, data_dir), day_txns)
 
@@ -212,6 +234,7 @@ def unsold_products_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw revenue, units and line count per date and product."""
     return (
         transactions(spark, data_dir)
         .groupBy("txn_date", "product_id")
@@ -251,6 +274,7 @@ def customer_txn_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promo_uptake_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date: discounted rows, discount given, bonus rows, promoted customers."""
     rows = promoted(spark, data_dir, keep_original=True)
     promo_customer = F.when(F.col("discounted") | F.col("is_bonus"), F.col("customer_id"))
     given = F.when(F.col("discounted"), F.col("original_amount") - F.col("amount"))
@@ -263,6 +287,7 @@ def promo_uptake_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bonus_items_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free bonus items per customer and the units that earned them."""
     rows = promoted(spark, data_dir)
     qualifying = ~F.col("is_bonus") & promo.eligible(promo.BONUS_TRIGGER_PRODUCT, promo.BONUS_MIN_QUANTITY)
     return (
@@ -278,6 +303,7 @@ def bonus_items_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ids on several valid catalogue lines, their names and the winner."""
     lines = scan_products(spark, data_dir)
     return (
         lines.groupBy("product_id")
@@ -297,6 +323,7 @@ def file_date(file_name: Column) -> Column:
 
 
 def late_txn_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid lines whose date differs from the date folder of their file."""
     txns = transactions(spark, data_dir).withColumn("file_date", file_date(F.col("file_name")))
     return txns.where(F.col("txn_date") != F.col("file_date")).select(
         "file_name", "line_no", "file_date", "txn_date", "customer_id", "amount"
@@ -304,6 +331,7 @@ def late_txn_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def txn_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad transaction lines per file and reason, with the first line number."""
     bad = parse_transaction_lines(read_table(spark, data_dir, "txn_lines")).where(
         F.col("reason").isNotNull()
     )
