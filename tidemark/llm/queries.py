@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.contamination import match_benchmark
+from tidemark.llm.mixing import mix_sources
+from tidemark.llm.pseudonyms import pseudonymise
+from tidemark.llm.quality import apply_quality_rules, ngram_weights
+from tidemark.llm.sharding import shard_by_bytes
+from tidemark.llm.token_counts import count_tokens
+from tidemark.llm.url_rules import judge_urls, mine_url_rules
 from tidemark.llm.weighted_minhash import near_duplicate_classes
 from tidemark.sources.tables import read_table
 
@@ -30,3 +38,56 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.array_sort("match.items")), 256).alias("items_sha256"),
         (F.col("match.n_hit") > 0).alias("contaminated"),
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its text statistics and whether the quality rules keep it.
+    Documents labelled as good are the trusted text."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    good = read_table(spark, data_dir, "labels").where("quality = 1")
+    return apply_quality_rules(docs, ngram_weights(docs, good)).select("doc_id", "quality.*")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its size in bytes and in tokens of the byte-level BPE
+    vocabulary in the folder that TOKENIZER_DIR names."""
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    counted = count_tokens(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", carry=["doc_id", "n_bytes"])
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page, whether its address is allowed or blocked.  Pages whose
+    document is labelled toxic or of low quality teach what to block."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    labels = read_table(spark, data_dir, "labels").select(
+        F.col("doc_id").alias("page_id"), ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked"))
+    rules = mine_url_rules(pages.join(labels.where("blocked is not null"), "page_id"))
+    return judge_urls(pages, rules).select("page_id", "judged.*")
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with personal values replaced by pseudonyms."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonymise(docs, key=os.environ.get("PSEUDONYM_KEY", "tidemark"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document and its slot there, with shards of
+    near-equal bytes."""
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        "text",
+        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+    )
+    return shard_by_bytes(docs, size=F.col("size")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "place.shard", "place.slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents to read, and how often, for tempered source weights."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return mix_sources(docs).select("doc_id", "source", "mix.*")
