@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.contamination import match_benchmark
+from tidemark.llm.katz import score_texts
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.pseudonyms import pseudonymise
 from tidemark.llm.quality import apply_quality_rules, ngram_weights
+from tidemark.llm.repeats import remove_repeats
 from tidemark.llm.sharding import shard_by_bytes
 from tidemark.llm.token_counts import count_tokens
 from tidemark.llm.url_rules import judge_urls, mine_url_rules
@@ -91,3 +93,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents to read, and how often, for tempered source weights."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return mix_sources(docs).select("doc_id", "source", "mix.*")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of its text repeats an earlier document, and a
+    digest of the rest."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log10 probability under a model of six sevenths of the
+    corpus; the other documents are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_texts(read_table(spark, data_dir, "documents"), held_out)
