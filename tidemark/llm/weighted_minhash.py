@@ -24,6 +24,7 @@ from tidemark.llm.words import ALPHANUMERIC, column_of, find_words, mix, shingle
 SLICE_BYTES = 1 << 20
 BANDS, ROWS = 16, 4  # a pair of similarity 0.8 shares a band with probability 0.9998
 LEADER_ROUNDS = 4
+SMALL_BAND = 24  # members of a band that are compared with each other
 _TEXT_BITS = np.uint64(14)  # at most 2**14 texts in a slice
 
 
@@ -145,9 +146,12 @@ def near_duplicate_classes(
     but its own, and so gets its own id.  Repeated rows stay.  A column that
     is already named ``into`` is replaced.
 
-    Candidates of a band are compared with a few leaders first, so that a
-    large group of copies joins without all its pairs; candidates that are
-    still in different classes then are all compared.
+    The candidates of a band are compared with its leader: a random one, then
+    the one with most links so far, which is near the middle of its group, and
+    so on.  A large group of copies so joins without all its pairs.  Then all
+    candidates that are still in different classes are compared in bands of up
+    to SMALL_BAND; in larger ones a link that no leader is part of can be
+    missed.
     """
     node = F.unhex(F.md5(text))
     texts = docs.select(F.col(id_column).alias("id"), node.alias("node"), F.col(text).alias("text")).where("text is not null")
@@ -155,8 +159,8 @@ def near_duplicate_classes(
     nodes = signed.groupBy("node").agg(F.min("id").alias("id"), F.first("bands").alias("bands")).checkpoint()
     # Only bands that at least two texts share matter from here on.
     bands = nodes.select("node", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    bands = bands.join(shared, "band").checkpoint()
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    bands = bands.join(shared, "band").checkpoint()  # with n, the members of the band
     members = bands.select("node").distinct()
     bags = (
         texts.join(members, "node", "left_semi")
@@ -168,11 +172,16 @@ def near_duplicate_classes(
     roots = members.select("node", F.col("node").alias("root"))
     for leaders in range(LEADER_ROUNDS + 1):
         placed = bands.join(roots, "node")
-        if leaders < LEADER_ROUNDS:
-            rank = F.struct(F.xxhash64("node", F.lit(leaders)), "node", "root")
-            lead = placed.groupBy("band").agg(F.min(rank).alias("lead")).select("band", "lead.node", "lead.root")
+        if leaders == LEADER_ROUNDS:
+            placed = lead = placed.where(F.col("n") <= SMALL_BAND)
         else:
-            lead = placed
+            rank = [F.xxhash64("node", F.lit(leaders)).alias("hash"), "node", "root"]
+            ranked = placed
+            if leaders % 2 and links is not None:
+                degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg((-F.count("*")).alias("links"))
+                ranked = placed.join(degrees, "node", "left")
+                rank = [F.coalesce("links", F.lit(0)).alias("links"), *rank]
+            lead = ranked.groupBy("band").agg(F.min(F.struct(*rank)).alias("lead")).select("band", "lead.node", "lead.root")
         lead = lead.select("band", F.col("node").alias("leader"), F.col("root").alias("leader_root"))
         apart = F.col("root") < F.col("leader_root") if leaders == LEADER_ROUNDS else F.col("root") != F.col("leader_root")
         pairs = placed.join(lead, "band").where(apart).select(
