@@ -26,7 +26,7 @@ from tidemark.llm.words import mix, text_bytes
 LENGTH = 50  # of the strings
 PART = 26  # of the marks
 REACH = LENGTH - PART  # a mark begins at most so many bytes into its string
-GROUP_BYTES = 24 << 20  # of text in a group of documents
+GROUP_BYTES = 10 << 20  # of text in a group of documents
 _WIDTH = LENGTH + REACH + 6  # bytes around a mark, filled up to whole words
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -157,6 +157,10 @@ def _packed(array: np.ndarray) -> bytes:
     return np.ascontiguousarray(array).tobytes()
 
 
+def _pressed(array: np.ndarray) -> bytes:
+    return pa.compress(_packed(array), "zstd", asbytes=True)
+
+
 def _by_queue(queue: np.ndarray, queues: int) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(queue, kind="stable")
     edges = np.searchsorted(queue[order], np.arange(queues + 1))
@@ -225,14 +229,16 @@ def _send_tuples(queues: int):
         _, first = np.unique(row_hashes(rows), return_index=True)
         rows, some = rows[first], some[first]
         part = docs["part"][0].as_py()
-        return _table([(q, part, _packed(rows[at]), _packed(ids[runs.text[some[at]]]))
+        return _table([(q, part, _pressed(rows[at]), _packed(ids[runs.text[some[at]]]))
                        for q, at in _by_queue(queue[some], queues)], _TUPLES)
 
     return send
 
 
 def _sort_tuples(table: pa.Table) -> pa.Table:
-    rows = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8) for x in table["rows"]]).reshape(-1, _WIDTH)
+    rows = [np.frombuffer(pa.decompress(x.as_buffer(), _WIDTH * len(o.as_buffer()) // 8, "zstd"), np.uint8)
+            for x, o in zip(table["rows"], table["owners"])]
+    rows = np.concatenate(rows).reshape(-1, _WIDTH)
     owners = [np.frombuffer(x.as_buffer(), np.int64) for x in table["owners"]]
     owner = np.concatenate(owners)
     hashes = row_hashes(rows)
