@@ -7,7 +7,7 @@ asked for.  Backoff weights are made the same way from the n-grams that follow
 each word.  Then a part scores its tokens by itself.  Counts are never sampled
 or pruned, and a frequent word is one row from each part.
 
-An n-gram is known by 56 bits of a hash.
+An n-gram is known by 48 bits of a hash.
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.words import SPACED, find_words, mix, text_bytes
 
-PART_BYTES = 16 << 20  # of text
+PART_BYTES = 10 << 20  # of text
 DISCOUNTED = 5  # counts up to this are discounted by Good-Turing
-_KEY_BYTES = 7
+_KEY_BYTES = 6
 _START, _END = np.uint64(0x517CC1B727220A95), np.uint64(0x2545F4914F6CDD1D)
 _UNSEEN = np.uint64(0x9FB21C651E98DF25)
 
