@@ -30,6 +30,27 @@ def test_transaction_load_converges(spark, sf0001, tmp_path):
     assert q.count() == q.select("file_name", "line_no").distinct().count() > 0
 
 
+def test_undated_files_load_once(spark, tmp_path):
+    lines = spark.createDataFrame(
+        [("store.txt", 1, "2026-03-02#10:00:00#1#2#3#4.00"), ("store.txt", 2, "bad")], "file_name string, line_no long, line string")
+    for _ in range(3):
+        loads.load_transactions(spark, lines, str(tmp_path / "t"))
+    assert loads.read_transactions_table(spark, str(tmp_path / "t")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "t/quarantine")).count() == 1
+
+
+def test_file_names_come_back_exactly(spark, tmp_path):
+    root = tmp_path / "my store"
+    names = ["a b.txt", "c%20d.txt", "e+f.txt", "été.txt", "txn/2026-03-02/x.txt"]
+    for name in names:
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text("one\ntwo\n")
+    rows = read_text_lines(spark, str(root)).collect()
+    assert sorted({r.file_name for r in rows}) == sorted(names) and len(rows) == 10
+    day = read_text_lines(spark, str(root), within="txn/2026-03-02").collect()
+    assert {r.file_name for r in day} == {"txn/2026-03-02/x.txt"}
+
+
 def test_catalogue_upsert(spark, tmp_path):
     folder = str(tmp_path)
     write_lines(spark, folder, "product_lines", {

@@ -73,6 +73,26 @@ def test_change_log_snapshots(spark, sf0001, split_events, tmp_path):
     assert_same_rows(sink.read(spark).collect(), activity.count_by_nested_field(spark, sf0001).collect())
 
 
+def test_change_log_replays(spark, tmp_path):
+    """A replayed batch, also the first snapshot, changes nothing; an empty
+    first snapshot loses nothing."""
+    from tidemark.streaming.sinks import ChangeLogSink
+
+    def rows(*pairs):
+        return spark.createDataFrame(list(pairs), "login string, push_count long")
+
+    sink = ChangeLogSink(str(tmp_path / "log"), ["login"], snapshot_every=2)
+    batches = [rows(("a", 1)), rows(("b", 1)), rows(("a", 2)), rows(("c", 1)), rows(("b", 5))]
+    for number, batch in enumerate(batches):
+        sink(batch, number)
+        sink(batch, number)
+    assert {tuple(r) for r in sink.read(spark).collect()} == {("a", 2), ("b", 5), ("c", 1)}
+    empty = ChangeLogSink(str(tmp_path / "empty"), ["login"], snapshot_every=2)
+    for number, batch in enumerate([rows(), rows(), rows(), rows(("a", 1)), rows(("b", 2))]):
+        empty(batch, number)
+    assert {tuple(r) for r in empty.read(spark).collect()} == {("a", 1), ("b", 2)}
+
+
 def test_leaderboard_and_type_hours(spark, sf0001, split_events, tmp_path):
     schema = spark.read.parquet(f"{sf0001}/gh_events.parquet").schema
     allow = read_allowlist(spark, f"{sf0001}/staff_logins.parquet", fmt="parquet")

@@ -111,11 +111,14 @@ def hash_partition(df: DataFrame, key: str, n: int = 4, partition_id: str = "par
     """
     if n <= 0:
         raise ValueError("n must be > 0")
-    data_type = df.schema[key].dataType
-    integral = isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
+    return place_by_id(df.withColumn(partition_id, hash_slot(df, key, n)), partition_id, n)
+
+
+def hash_slot(df: DataFrame, key: str, n: int) -> Column:
+    """The partition in which ``hash_partition`` places a row."""
+    integral = isinstance(df.schema[key].dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
     basis = F.col(key) if integral else F.hash(F.col(key))
-    tagged = df.withColumn(partition_id, F.pmod(basis, F.lit(n)).cast("int"))
-    return place_by_id(tagged, partition_id, n)
+    return F.pmod(basis, F.lit(n)).cast("int")
 
 
 def even_partition(
@@ -138,12 +141,12 @@ def even_partition(
     return place_by_id(tagged, partition_id, n)
 
 
-def partition_profile(placed: DataFrame, key: str, n: int) -> DataFrame:
-    """Per physical partition 0..n-1 (empty ones included): row_count,
+def partition_profile(placed: DataFrame, key: str, n: int, partition_id: str = "partition_id") -> DataFrame:
+    """Per partition number 0..n-1 (empty ones included): row_count,
     distinct_keys, min_key, max_key and share of all rows."""
     spark = placed.sparkSession
     stats = (
-        placed.select(F.spark_partition_id().alias("partition_id"), F.col(key).alias("_k"))
+        placed.select(F.col(partition_id).alias("partition_id"), F.col(key).alias("_k"))
         .groupBy("partition_id")
         .agg(
             F.count(F.lit(1)).alias("row_count"),

@@ -231,9 +231,11 @@ def allowlist_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commit_counts_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits listed in push events per author email, with repos and pushers."""
-    pushes = _pushes(spark, data_dir, _login(), F.col("repo.id").alias("repo_id"), F.col("payload.commits").alias("commits"))
+    pushes = _pushes(spark, data_dir, _login(), F.col("repo.id").alias("repo_id"), F.arrays_zip(
+        F.col("payload.commits.author.email").alias("email"), F.col("payload.commits.distinct").alias("is_distinct"),
+    ).alias("commits"))
     entries = pushes.select("login", "repo_id", F.explode("commits").alias("c")).select(
-        "login", "repo_id", F.col("c.author.email").alias("email"), F.col("c.distinct").alias("is_distinct")
+        "login", "repo_id", "c.email", "c.is_distinct"
     )
     return entries.groupBy("email").agg(
         F.count(F.lit(1)).alias("commits"),
@@ -307,12 +309,12 @@ def actor_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def truncated_push_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repository, push events listing fewer commits than pushed, and the gap."""
+    flags = F.col("payload.commits.distinct")  # the smallest field: only the list's length counts
+    listed = F.when(flags.isNull(), F.lit(0)).otherwise(F.size(flags))
     pushes = _pushes(
-        spark, data_dir, F.col("repo.id").alias("repo_id"), F.col("payload.size").alias("size"),
-        F.col("payload.commits").alias("commits"),
+        spark, data_dir, F.col("repo.id").alias("repo_id"), (F.col("payload.size") - listed).alias("_gap"),
     )
-    listed = F.when(F.col("commits").isNull(), F.lit(0)).otherwise(F.size("commits"))
-    gaps = pushes.select("repo_id", (F.col("size") - listed).alias("_gap")).where(F.col("_gap") > 0)
+    gaps = pushes.where(F.col("_gap") > 0)
     return gaps.groupBy("repo_id").agg(
         F.count(F.lit(1)).alias("truncated_events"), F.sum(F.col("_gap").cast("bigint")).alias("missing_commits")
     )

@@ -138,7 +138,9 @@ def hash_partition(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
 
 def partition_profile(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
     """Rows, keys and key range per partition of the customer layout."""
-    return layout.partition_profile(hash_partition(spark, data_dir, n), "customer_id", n)
+    txns = transactions(spark, data_dir).select("customer_id")
+    numbered = txns.withColumn("partition_id", layout.hash_slot(txns, "customer_id", n))
+    return layout.partition_profile(numbered, "customer_id", n)
 
 
 def sample_transactions(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -71,6 +71,10 @@ PRODUCT_LEDGER_SCHEMA = T.StructType(
 )
 
 
+# Partition of files without a date folder: an empty value would read back as null.
+UNDATED = "undated"
+
+
 def file_date(file_name: Column) -> Column:
     """The date folder of a store file name such as txn/2026-03-02/store-000.txt."""
     return F.regexp_extract(file_name, r"txn/([^/]*)/", 1)
@@ -125,7 +129,8 @@ def load_transactions(spark: SparkSession, lines: DataFrame, table_dir: str) ->
     """Load raw transaction lines into ``<table_dir>/transactions`` and
     ``<table_dir>/quarantine``; returns both paths."""
     base = table_dir.rstrip("/")
-    parsed = parse_transaction_lines(lines).withColumn("file_date", file_date(F.col("file_name")))
+    parsed = parse_transaction_lines(lines).withColumn(
+        "file_date", F.coalesce(F.nullif(file_date(F.col("file_name")), F.lit("")), F.lit(UNDATED)))
     with _parsed_once(parsed) as rows:
         good = rows.where(F.col("reason").isNull()).select(*TRANSACTION_COLUMNS, "file_date")
         bad = rows.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS, "file_date")

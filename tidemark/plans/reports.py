@@ -9,10 +9,12 @@ from tidemark.functions import promotions as promo
 from tidemark.operators.ranking import arg_max, top_k, with_position
 from tidemark.plans import retail
 from tidemark.plans.loads import (
+    TRANSACTION_SCHEMA,
     load_catalogue,
     load_transactions,
     read_catalogue_table,
     read_transactions_table,
+    read_or_empty,
 )
 from tidemark.session import run_folder
 from tidemark.sources.delimited import current_products, valid_product_lines, valid_transactions
@@ -128,12 +130,12 @@ def run_daily_retail_job(
     lines to ``<output_folder>/report``.
     """
     out = output_folder.rstrip("/")
-    txn_lines = read_text_lines(spark, transactions_folder).where(store_files_of_day(F.col("file_name"), day))
+    txn_lines = read_text_lines(spark, transactions_folder, within=f"txn/{day}")
     product_lines = read_text_lines(spark, catalogue_folder)
     txn_paths = load_transactions(spark, txn_lines, f"{out}/tables")
     cat_paths = load_catalogue(spark, product_lines, f"{out}/tables/catalogue")
     day_txns = (
-        spark.read.parquet(txn_paths["transactions"])
+        read_or_empty(spark, txn_paths["transactions"], TRANSACTION_SCHEMA)
         .where(F.col("file_date") == F.lit(day))
         .drop("file_date")
     )

@@ -88,8 +88,6 @@ ARCHIVE_SCHEMA = T.StructType(
 CREATED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]'Z'"
 ISO_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z\z"
 
-_CORRUPT = "_corrupt_record"
-
 # White space trimmed around a raw line: space, tab, line feed, carriage
 # return, form feed and vertical tab.
 JSON_WHITESPACE = " \t\n\r\f\x0b"
@@ -121,16 +119,27 @@ def read_json_events(
     JSON object, in which case every field is null.  A field whose value has
     the wrong type is null and does not make the line corrupt.
     """
-    full = T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
-    raw = (
-        spark.read.schema(full)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", _CORRUPT)
-        .option("timestampNTZFormat", CREATED_AT_FORMAT)
-        .json(paths if isinstance(paths, str) else list(paths))
-    )
-    not_object = F.col(_CORRUPT).isNotNull() & ~single_json_object(F.trim(F.col(_CORRUPT), F.lit(JSON_WHITESPACE)))[0]
-    return raw.select(*[F.col(f.name) for f in schema.fields], not_object.alias("corrupt"))
+    lines = spark.read.text(paths if isinstance(paths, str) else list(paths))
+    text = F.trim("value", F.lit(JSON_WHITESPACE))
+    is_object, value = single_json_object(F.col("text"))
+    judged = lines.select(text.alias("text")).where("text != ''").select("text", is_object.alias("ok"), value.alias("value"))
+    parsed = judged.select(
+        "ok", F.when(F.col("ok"), F.col("value")).alias("value"),
+        F.from_json(F.when(F.col("ok"), F.col("text")), schema, {"timestampNTZFormat": CREATED_AT_FORMAT}).alias("event"))
+    fields = [_text_where_text(F.col(f"event.{f.name}"), f.dataType, f"$.{f.name}").alias(f.name) for f in schema.fields]
+    return parsed.select(*fields, (~F.col("ok")).alias("corrupt"))
+
+
+def _text_where_text(column: Column, data_type: T.DataType, path: str) -> Column:
+    """``column`` with null for text fields that hold a number or anything
+    else but text in the parsed ``value``, also inside structs."""
+    if isinstance(data_type, T.StringType):
+        kind = F.schema_of_variant(F.try_variant_get("value", path, "variant"))
+        return F.when(kind == "STRING", column)
+    if isinstance(data_type, T.StructType):
+        fields = [_text_where_text(column.getField(f.name), f.dataType, f"{path}.{f.name}").alias(f.name) for f in data_type.fields]
+        return F.when(column.isNotNull(), F.struct(*fields))
+    return column
 
 
 def flatten_for_leaderboards(events: DataFrame) -> DataFrame:
@@ -149,16 +158,18 @@ def flatten_for_leaderboards(events: DataFrame) -> DataFrame:
 def single_json_object(text: Column) -> tuple[Column, Column]:
     """(is one JSON object, its parsed VARIANT value) for trimmed text.
 
-    The text is parsed as the first element of ``[text,0]``: a lone object
-    starts with a brace and yields exactly the two elements, while two
-    objects, trailing text or a truncated object do not, even though a bare
-    parse would stop after the first value.
+    The text is parsed as the first element of ``[text,mark]``, where the mark
+    is a hash of the text: a lone object starts with a brace and yields exactly
+    these two elements, while two objects, trailing text or a truncated object
+    do not, even though a bare parse would stop after the first value.  An
+    object that repeats a key is not valid.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    mark = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
     value = F.variant_get(wrapped, "$[0]", "variant")
     is_object = (
         text.startswith("{")
-        & (F.try_variant_get(wrapped, "$[1]", "int") == 0)
+        & (F.try_variant_get(wrapped, "$[1]", "bigint") == mark)
         & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     )
     return F.coalesce(is_object, F.lit(False)), value

@@ -64,15 +64,15 @@ def run_allowlisted_leaderboard(
 ) -> ReplaceSink:
     """Keep the top-``n`` allowlisted push leaderboard current.
 
-    The allowlist is applied as a stream-static semi-join before counting, so
-    the state holds only staff logins; each batch replaces the table with the
+    The allowlist is applied as a stream-static semi-join before repeats are
+    removed, so the state holds only events of staff; each batch replaces the table with the
     top ``n`` of the complete counts.
     """
     pushes = (
         events.where(F.col("type") == F.lit(PUSH_EVENT))
         .select("id", F.col("actor.login").alias("login"))
-        .dropDuplicates(["id"])
         .join(allow, "login", "left_semi")
+        .dropDuplicates(["id"])
     )
     counts = pushes.groupBy("login").agg(F.count(F.lit(1)).alias("push_count"))
     order = [F.col("push_count").desc(), F.col("login").asc()]

@@ -103,9 +103,9 @@ class ChangeLogSink:
             if upto is not None:
                 snapshots = snapshots.where(F.col(BATCH) < upto)
             newest = snapshots.agg(F.max(BATCH)).scalar()
-        if newest is not None:
+        if newest is not None:  # its value is null if no earlier snapshot has rows
             base = snapshots.where(F.col(BATCH) == newest)
-            changes = base.unionByName(changes.where(F.col(BATCH) > newest))
+            changes = base.unionByName(changes.where(F.col(BATCH) > F.coalesce(newest, F.lit(-1))))
         values = [c for c in changes.columns if c not in self.key and c != BATCH]
         latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_latest")
         return changes.groupBy(*self.key).agg(latest, F.max(BATCH).alias(BATCH)).select(
