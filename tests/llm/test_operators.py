@@ -89,8 +89,9 @@ def test_text_statistics(rows, docs):
 
 def test_ngram_ratio_rejects_junk(spark):
     rng = random.Random(2)
-    good = [(i, sentence(rng, 60, "abc")) for i in range(120)]
-    junk = [(i, " ".join(w + "###" for w in sentence(rng, 60, "abc").split())) for i in range(120, 160)]
+    words = sentence(rng, 12).split()  # few enough for the trusted texts to cover their pairs
+    good = [(i, " ".join(rng.choices(words, k=60))) for i in range(120)]
+    junk = [(i, " ".join(w + "###" for w in rng.choices(words, k=60))) for i in range(120, 160)]
     docs = spark.createDataFrame(good + junk, "doc_id long, text string")
     trusted = spark.createDataFrame([(i,) for i in range(0, 60)], "doc_id long")
     kept = quality.apply_quality_rules(docs, quality.ngram_weights(docs, trusted)).where("quality.kept").select("doc_id")

@@ -88,11 +88,12 @@ def _bucket(*tokens: Column) -> Column:
 
 def ngram_weights(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text: str = "text") -> list[float]:
     """log10 of how much likelier each bucket of one- and two-token n-grams is
-    in trusted text than in the whole corpus, with add-one smoothing.
+    in trusted text than in the whole corpus, smoothed towards equal.
 
     ``trusted`` holds document ids; the TRUSTED_ROWS with the smallest hashes
     are used, so that the list sent to every task is bounded.  Corpus counts
-    cover every document.
+    cover every document.  The trusted text must be large enough to cover the
+    usual vocabulary: good text full of words that it lacks scores low.
     """
     some = trusted.select(F.col(id_column).alias("_id")).where("_id is not null").distinct()
     some = some.orderBy(F.xxhash64("_id"), "_id").limit(TRUSTED_ROWS).withColumn("_trusted", F.lit(1))
@@ -107,10 +108,12 @@ def ngram_weights(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id"
         .collect()
     )
     size = 1 << BUCKET_BITS
-    raw_total, trusted_total = sum(r.raw for r in counts) + size, sum(r.trusted for r in counts) + size
-    weights = [math.log10(raw_total / trusted_total)] * size
+    raw_total, trusted_total = sum(r.raw for r in counts), sum(r.trusted for r in counts)
+    weights = [0.0] * size
     for r in counts:
-        weights[r.bucket] = math.log10((r.trusted + 1) / trusted_total) - math.log10((r.raw + 1) / raw_total)
+        # What trusted text is too short to tell is taken from the corpus.
+        expected = r.raw / raw_total
+        weights[r.bucket] = math.log10((r.trusted / expected + size) / (trusted_total + size))
     return weights
 
 
