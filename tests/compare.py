@@ -49,7 +49,7 @@ def assert_same_rows(actual, expected, rel=1e-9):
         assert rows_equal(x, y, rel), f"first differing row:\n  spark : {x}\n  sql   : {y}"
 
 
-def run_sql(data_dir: str, sql: str, tables=("txn_lines", "product_lines", "gh_events", "archive_lines", "staff_logins")):
+def run_sql(data_dir: str, sql: str, tables=("txn_lines", "product_lines", "gh_events", "event_receipts", "archive_lines", "staff_logins")):
     con = duckdb.connect()
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from tidemark.operators import sketches
-from tidemark.plans import activity, keyed, retail
+from tidemark.plans import activity, customers, keyed, retail
 
 
 def test_heavy_hitters_error_bound(spark):
@@ -68,3 +68,21 @@ def test_sample_is_repeatable_and_sized(spark, sf001):
     n = retail.transactions(spark, sf001).count()
     assert abs(len(ka) - 0.2 * n) <= 5 * math.sqrt(n * 0.2 * 0.8)
     assert len(set(ka)) == len(ka)
+
+
+def test_spend_summaries_merge_within_bounds(spark, sf001):
+    exact = {}
+    for r in retail.transactions(spark, sf001).select("customer_id", "txn_date", "amount", "product_id").collect():
+        for key in ((r.customer_id, "day", r.txn_date), (r.customer_id, "all", "")):
+            exact.setdefault(key, []).append((r.amount, r.product_id))
+    rows = customers.customer_spend_sketches(spark, sf001).collect()
+    assert {(r.customer_id, r.scope, r.txn_date) for r in rows} == set(exact) and len(rows) == len(exact)
+    for r in rows:
+        lines = exact[r.customer_id, r.scope, r.txn_date]
+        amounts, n = sorted(float(a) for a, _ in lines), len(lines)
+        assert (r.txn_count, r.total_amount) == (n, sum(a for a, _ in lines))
+        for p, value in ((0.5, r.median_amount), (0.9, r.p90_amount)):
+            ranks = [i for i, a in enumerate(amounts, 1) if a == value]
+            assert min(abs(i - p * n) for i in ranks) <= 1 + 0.01 * n
+        products = len({p for _, p in lines})
+        assert abs(r.distinct_products - products) <= max(1, 0.05 * products)

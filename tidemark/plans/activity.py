@@ -8,10 +8,10 @@ sensitive) and a null login never matches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import hour_start
+from tidemark.functions.times import hour_start, utc_instant
 from tidemark.operators import sketches
 from tidemark.operators.ranking import top_k, top_k_per_group, with_position
 from tidemark.sources.allowlist import read_allowlist
@@ -349,3 +349,31 @@ def archive_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.join(distinct, "day").select(
         "day", "stored_rows", "distinct_events", (F.col("stored_rows") - F.col("distinct_events")).alias("repeated_rows")
     )
+
+
+def late_event_report(spark: SparkSession, data_dir: str, allowance_seconds: int = 3600) -> DataFrame:
+    """Per hour of event time, the events that came in more than an allowance
+    behind the newest event so far, to choose how long streams must wait.
+
+    The newest event so far is a running maximum in order of arrival.  It is
+    taken within each minute of arrival and carried over from the minutes
+    before, so only one row per minute meets in one task.
+    """
+    arrivals = read_table(spark, data_dir, "event_receipts").groupBy(F.col("event_id").alias("id")).agg(
+        F.min("received_at").alias("received_at"))
+    micros = F.unix_micros(utc_instant(F.col("created_at"))).alias("created")
+    arrived = distinct_events(events(spark, data_dir), "created_at").join(arrivals, "id").select(
+        hour_start(F.col("created_at")).alias("hour"), micros,
+        F.unix_micros(utc_instant(F.col("received_at"))).alias("received"),
+    ).withColumn("minute", F.floor(F.col("received") / 60_000_000))
+    minutes = arrived.groupBy("minute").agg(F.max("created").alias("newest"))
+    earlier_minutes = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = minutes.select("minute", F.max("newest").over(earlier_minutes).alias("newest_before"))
+    earlier = Window.partitionBy("minute").orderBy("received").rangeBetween(Window.unboundedPreceding, -1)
+    lag = F.greatest(F.max("created").over(earlier), F.col("newest_before")) - F.col("created")
+    late = F.col("lag") > allowance_seconds * 1_000_000
+    return arrived.join(minutes, "minute").withColumn("lag", lag).groupBy("hour").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(late).alias("late_events"),
+        F.floor(F.max(F.when(late, F.col("lag"))) / 1_000_000).alias("max_lag_seconds"),
+    )

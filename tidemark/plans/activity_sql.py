@@ -136,3 +136,17 @@ ARCHIVE_DUPLICATE_REPORT_SQL = """
 SELECT CAST(created_at AS DATE) AS day, count(*) AS stored_rows, count(DISTINCT id) AS distinct_events,
   count(*) - count(DISTINCT id) AS repeated_rows
 FROM gh_events GROUP BY 1"""
+
+LATE_EVENT_REPORT_SQL = EVENTS_CTE + """
+, arrived AS (
+  SELECT created_at, received_at FROM ev
+  JOIN (SELECT event_id, min(received_at) AS received_at FROM event_receipts GROUP BY event_id) r ON r.event_id = ev.id
+), lags AS (
+  SELECT created_at, epoch_us(max(created_at) OVER (
+    ORDER BY epoch_us(received_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - epoch_us(created_at) AS lag
+  FROM arrived
+)
+SELECT date_trunc('hour', created_at) AS hour, count(*) AS events, count(*) FILTER (lag > 3600000000) AS late_events,
+  max(lag) FILTER (lag > 3600000000) // 1000000 AS max_lag_seconds
+FROM lags GROUP BY 1
+"""

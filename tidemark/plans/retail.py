@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import promotions as promo
@@ -367,3 +367,21 @@ def returns_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
         (-F.sum(F.col("quantity").cast("bigint"))).alias("returned_units"),
         F.sum("amount").cast(MONEY_TOTAL).alias("return_amount"),
     )
+
+
+def catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid catalogue line as a version of its product, in file order:
+    whether it changed anything, and whether it is the current one."""
+    in_order = Window.partitionBy("product_id").orderBy("file_name", "line_no")
+    content = F.struct("name", "total_value", "items_num")
+    return scan_products(spark, data_dir).select(
+        "product_id",
+        F.row_number().over(in_order).cast("bigint").alias("version"),
+        "file_name",
+        "line_no",
+        "name",
+        "total_value",
+        "items_num",
+        (~F.lag(content).over(in_order).eqNullSafe(content)).alias("changed"),
+        F.lead("line_no").over(in_order).isNull().alias("is_current"),
+    )

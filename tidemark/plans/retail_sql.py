@@ -218,3 +218,23 @@ RETURNS_BY_PRODUCT_SQL = VALID_TRANSACTIONS_CTE + """
 SELECT product_id, count(*) AS return_lines, CAST(-sum(quantity) AS BIGINT) AS returned_units,
   CAST(sum(amount) AS DECIMAL(38,4)) AS return_amount
 FROM valid WHERE quantity < 0 GROUP BY product_id"""
+
+CATALOGUE_HISTORY_SQL = VALID_TRANSACTIONS_CTE + """
+SELECT product_id, row_number() OVER w AS version, file_name, line_no, name, total_value, items_num,
+  row_number() OVER w = 1 OR name <> lag(name) OVER w OR total_value <> lag(total_value) OVER w
+    OR items_num <> lag(items_num) OVER w AS changed,
+  row_number() OVER w = count(*) OVER (PARTITION BY product_id) AS is_current
+FROM product_valid WINDOW w AS (PARTITION BY product_id ORDER BY file_name, line_no)
+"""
+
+CUSTOMER_VALUE_SCORES_SQL = VALID_TRANSACTIONS_CTE + """
+, customers AS (
+  SELECT customer_id, max(txn_date) AS last_date, count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(38,4)) AS total_amount
+  FROM valid GROUP BY customer_id
+)
+SELECT customer_id, last_date, txn_count, total_amount,
+  CAST(1 + 5 * (rank() OVER (ORDER BY last_date) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY txn_count) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+  CAST(1 + 5 * (rank() OVER (ORDER BY total_amount) - 1) // count(*) OVER () AS INTEGER) AS spend_score
+FROM customers
+"""
