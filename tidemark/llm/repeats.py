@@ -43,7 +43,7 @@ class Runs(NamedTuple):
 
 
 def find_runs(data: np.ndarray, offsets: np.ndarray) -> Runs:
-    pieces = [_runs_of_slice(data, offsets, a, b) for a, b in _slices(offsets, 1 << 20)]
+    pieces = [_runs_of_slice(data, offsets, a, b) for a, b in _slices(offsets, 1 << 17)]
     return Runs(*(np.concatenate(x) for x in zip(*pieces))) if pieces else _runs_of_slice(data, offsets, 0, 0)
 
 
@@ -55,22 +55,30 @@ def _slices(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
+def part_hashes(data: np.ndarray) -> np.ndarray:
+    """Hashes of all PART consecutive bytes along the last axis."""
+    hashes = data.astype(np.uint64)
+    for step in (1, 2, 4, 8, PART - 16):
+        right = hashes[..., step:] * _M2
+        hashes = hashes[..., :-step] * _M1
+        hashes ^= right
+        hashes ^= hashes >> np.uint64(29)
+    return mix(hashes)
+
+
 def _runs_of_slice(data: np.ndarray, offsets: np.ndarray, first: int, last: int) -> Runs:
     base, offsets = offsets[first], offsets[first : last + 1] - offsets[first]
-    hashes = data[base : base + offsets[-1]].astype(np.uint64)
-    if len(hashes) < LENGTH:
+    if offsets[-1] < LENGTH:
         return Runs(*(np.zeros(0, np.int64),) * 4, np.zeros(0, np.uint64))
-    for step in (1, 2, 4, 8, PART - 16):
-        hashes = (hashes[:-step] * _M1) ^ (hashes[step:] * _M2)
-        hashes ^= hashes >> np.uint64(29)
-    hashes = mix(hashes)
-    # The smallest hash among the parts of each string, the leftmost if equal.
-    least, where = hashes, np.arange(len(hashes), dtype=np.int32)
+    hashes = part_hashes(data[base : base + offsets[-1]])
+    # The smallest hash among the parts of each string, the leftmost if equal:
+    # the place takes the low bits of the hash.
+    bits = np.uint64(max(21, len(hashes).bit_length()))
+    least = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
     for step in (1, 2, 4, 8, REACH + 1 - 16):
-        left = least[:-step] <= least[step:]
-        least = np.where(left, least[:-step], least[step:])
-        where = np.where(left, where[:-step], where[step:])
+        least = np.minimum(least[:-step], least[step:])
     lengths = np.diff(offsets)
+    where = (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
     inside = np.zeros(len(least) + 1, np.int32)
     long = lengths >= LENGTH
     np.add.at(inside, offsets[:-1][long], 1)
@@ -78,7 +86,7 @@ def _runs_of_slice(data: np.ndarray, offsets: np.ndarray, first: int, last: int)
     starts = np.flatnonzero(np.cumsum(inside[:-1]) > 0)
     marks = where[starts]
     new = np.flatnonzero(np.append(True, (np.diff(marks) != 0) | (np.diff(starts) != 1))[: len(starts)])
-    mark = marks[new].astype(np.int64)
+    mark = marks[new]
     end = starts[np.append(new[1:], len(starts)) - 1] if len(new) else new
     text = np.searchsorted(offsets, mark, "right") - 1 + first
     return Runs(mark + base, starts[new] + base, end + base, text, hashes[mark])
@@ -88,14 +96,16 @@ def surroundings(data: np.ndarray, runs: Runs, some: np.ndarray) -> np.ndarray:
     """The bytes of each run's strings, with the mark at byte REACH, zeros
     outside, and the run's extent in the last two bytes."""
     padded = np.concatenate([np.zeros(REACH, np.uint8), data, np.zeros(_WIDTH, np.uint8)])
-    columns = np.arange(_WIDTH)
+    around = np.lib.stride_tricks.sliding_window_view(padded, _WIDTH)
+    columns = np.arange(_WIDTH, dtype=np.uint8)
     out = np.empty((len(some), _WIDTH), np.uint8)
     for a in range(0, len(some), 1 << 16):
         part = some[a : a + (1 << 16)]
         mark = runs.mark[part]
         before, after = mark - runs.start[part], runs.end[part] + LENGTH - mark
-        rows = padded[mark[:, None] + columns]
-        rows[(columns < (REACH - before)[:, None]) | (columns >= (REACH + after)[:, None])] = 0
+        rows = around[mark]
+        first, end = (x.astype(np.uint8)[:, None] for x in (REACH - before, REACH + after))
+        rows *= (columns >= first) & (columns < end)
         rows[:, -2], rows[:, -1] = mark - runs.end[part], before
         out[a : a + len(part)] = rows
     return out
@@ -181,7 +191,7 @@ def _read(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 _MARKS = pa.schema([("queue", pa.int32()), ("part", pa.int32()), ("marks", pa.binary())])
 _TUPLES = pa.schema([("queue", pa.int32()), ("part", pa.int32()), ("rows", pa.binary()), ("owners", pa.binary())])
-_FOUND = pa.schema([("part", pa.int32()), ("hashes", pa.binary()), ("masks", pa.binary())])
+_FOUND = pa.schema([("part", pa.int32()), ("marks", pa.binary()), ("hashes", pa.binary()), ("masks", pa.binary())])
 
 
 def _mark_codes(hashes: np.ndarray, queues: int) -> tuple[np.ndarray, np.ndarray]:
@@ -253,15 +263,20 @@ def _sort_tuples(table: pa.Table) -> pa.Table:
     out = []
     for part, a, b in zip(table["part"].to_pylist(), edges, edges[1:]):
         hit = np.flatnonzero(masks[a:b]) + a
-        out.append((part, _packed(hashes[hit]), _packed(masks[hit])))
+        marks = np.unique(part_hashes(rows[hit, REACH : REACH + PART]))
+        out.append((part, _packed(marks), _packed(hashes[hit]), _packed(masks[hit])))
     return _table(out, _FOUND)
 
 
 def _cut(docs: pa.Table, found: pa.Table) -> pa.Table:
     data, offsets, ids = _read(docs)
     runs = find_runs(data, offsets)
-    hashes = np.concatenate([row_hashes(surroundings(data, runs, np.arange(a, min(a + (1 << 18), len(runs.mark)))))
-                             for a in range(0, max(len(runs.mark), 1), 1 << 18)])
+    # Only strings around marks that were found, or that this group repeats, can be removed.
+    marks = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x.as_buffer(), np.uint64) for x in found["marks"])])
+    distinct, at, count = np.unique(runs.hashes, return_inverse=True, return_counts=True)
+    some = np.flatnonzero(((count > 1) | np.isin(distinct, marks))[at])
+    hashes = np.concatenate([np.zeros(0, np.uint64), *(
+        row_hashes(surroundings(data, runs, some[a : a + (1 << 16)])) for a in range(0, len(some), 1 << 16))])
     known = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(x.as_buffer(), np.uint64) for x in found["hashes"])])
     masks = np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(x.as_buffer(), np.uint32) for x in found["masks"])])
     order = np.argsort(known)
@@ -269,23 +284,26 @@ def _cut(docs: pa.Table, found: pa.Table) -> pa.Table:
     at = np.minimum(np.searchsorted(known[:-1], hashes), len(known) - 1)
     mask = np.where(known[at] == hashes, masks[at], np.uint32(0))
     _, first, same = np.unique(hashes, return_index=True, return_inverse=True)
-    mask[ids[runs.text] > ids[runs.text[first]][same]] = 0xFFFFFFFF
-    edges = np.zeros(len(data) + 1, np.int32)
+    owner = ids[runs.text[some]]
+    mask[owner > owner[first][same]] = 0xFFFFFFFF
+    mask, some = mask[mask != 0], some[mask != 0]
+    edges = np.zeros(len(data) + 1, np.int8)  # at most LENGTH strings overlap
     for j in range(REACH + 1):
-        start = runs.mark - j
-        hit = (mask >> np.uint32(j) & np.uint32(1) == 1) & (start >= runs.start) & (start <= runs.end)
-        np.add.at(edges, start[hit], 1)
-        np.add.at(edges, start[hit] + LENGTH, -1)
-    removed = np.cumsum(edges[:-1]) > 0
+        start = runs.mark[some] - j
+        hit = (mask >> np.uint32(j) & np.uint32(1) == 1) & (start >= runs.start[some]) & (start <= runs.end[some])
+        # No two strings have the same start.
+        edges[start[hit]] += 1
+        edges[start[hit] + LENGTH] -= 1
+    removed = np.cumsum(edges[:-1], dtype=np.int8) > 0
     begins = removed & ~np.append(False, removed[:-1])
     begins[offsets[:-1][np.diff(offsets) > 0]] = removed[offsets[:-1][np.diff(offsets) > 0]]
-    removed_before, begins_before = np.append(0, np.cumsum(removed)), np.append(0, np.cumsum(begins))
+    removed_before, begins_before = (np.searchsorted(np.flatnonzero(x), offsets) for x in (removed, begins))
     kept = [data[a:b][~removed[a:b]].tobytes() for a, b in zip(offsets, offsets[1:])]
     return pa.table({
         "doc": ids,
         "n_bytes": np.diff(offsets),
-        "n_removed": np.diff(removed_before[offsets]),
-        "n_spans": np.diff(begins_before[offsets]),
+        "n_removed": np.diff(removed_before),
+        "n_spans": np.diff(begins_before),
         "kept": pa.array(kept, pa.binary()),
     })
 
@@ -311,6 +329,6 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     often = marks.groupBy("queue").applyInArrow(_repeated_marks, "queue int, part int, marks binary")
     tuples = placed.groupBy("part").cogroup(often.groupBy("part")).applyInArrow(
         _send_tuples(parts), "queue int, part int, rows binary, owners binary")
-    found = tuples.groupBy("queue").applyInArrow(_sort_tuples, "part int, hashes binary, masks binary")
+    found = tuples.groupBy("queue").applyInArrow(_sort_tuples, "part int, marks binary, hashes binary, masks binary")
     return placed.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(
         _cut, "doc long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("doc", id_column)
