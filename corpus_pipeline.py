@@ -31,7 +31,9 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     good = read_table(spark, data_dir, "labels").where("quality = 1")
     into = _unused(docs, "quality")
     judged = apply_quality_rules(docs, ngram_weights(docs, good), into=into)
-    return judged.where(F.col(into).getField("kept")).select(*docs.columns)
+    # A filter would be moved below the statistics, and compute each of them over and over.
+    kept = F.filter(F.array(into), lambda quality: quality.kept)
+    return judged.select(*docs.columns, F.explode(kept).alias(into)).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
