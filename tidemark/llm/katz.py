@@ -3,8 +3,8 @@
 Documents lie in parts of bounded size.  Every part sends each of its n-grams
 once, with its count in training text, to the table partition that the n-gram's
 hash names; there counts are summed, and each part gets the totals of what it
-asked for.  Backoff weights are made the same way from the n-grams that follow
-each word.  Then a part scores its tokens by itself.  Counts are never sampled
+asked for.  What backoff weights need is summed the same way, over the n-grams
+that begin with each word.  Then a part scores its tokens by itself.  Counts are never sampled
 or pruned, and a frequent word is one row from each part.
 
 An n-gram is known by 48 bits of a hash.
@@ -90,6 +90,16 @@ def _from_planes(data: bytes, width: int) -> np.ndarray:
     return out.view("<u8").reshape(-1)
 
 
+def _pack_masses(masses: np.ndarray) -> bytes:
+    """Three rows of doubles.  Most are small whole numbers or repeat, and so
+    compress well as planes, too."""
+    return _planes(np.ascontiguousarray(masses).reshape(-1).view(np.uint64), 8)
+
+
+def _unpack_masses(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([_from_planes(m.as_py(), 8).view(np.float64).reshape(3, -1) for m in column], axis=1)
+
+
 def _rows(schema: pa.Schema, rows: list[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
 
@@ -198,8 +208,8 @@ def _open(docs: pa.Table, totals: pa.Table) -> _Part:
 
 
 def _send_masses(partitions: int):
-    """For every word, over the pairs it begins: the probability that discounts
-    free, as a count, and the sum of the followers' own probabilities."""
+    """For every word, over the pairs it begins: their count, the part of it
+    that discounts free, and the followers' own counts, each plus one."""
 
     def send(docs: pa.Table, totals: pa.Table) -> pa.Table:
         if not len(docs):
@@ -210,37 +220,41 @@ def _send_masses(partitions: int):
         use = part.pair_mine & (count > 0)
         keys, at = _distinct(before)
         freed = count * (1 - part.model.kept[np.minimum(count, DISCOUNTED + 1)])
-        masses = np.stack([np.bincount(at[use], x[use], len(keys)) for x in (count, freed, part.model.word(part.word_count[word]))])
+        masses = np.stack([np.bincount(at[use], x[use], len(keys)) for x in (count, freed, part.word_count[word] + 1)])
         number = docs["part"][0].as_py()
-        return _rows(_MASSES, [(p, number, _planes(keys[s], _KEY_BYTES), np.ascontiguousarray(masses[:, s]).tobytes())
+        return _rows(_MASSES, [(p, number, _planes(keys[s], _KEY_BYTES), _pack_masses(masses[:, s]))
                                for p, s in _slices(keys, partitions)])
 
     return send
 
 
-def _weigh(table: pa.Table) -> pa.Table:
-    """Backoff weights: what is free after a word, over what the words that
-    never followed it would have.  If nothing is free, one more count is."""
+def _total_masses(table: pa.Table) -> pa.Table:
+    """Sum the masses of one table partition and answer every part."""
     slot, table = table["slot"][0].as_py(), table.sort_by("part")
     keys = [_from_planes(k.as_py(), _KEY_BYTES) for k in table["keys"]]
     edges = np.cumsum([0, *map(len, keys)])
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    masses = np.concatenate([np.frombuffer(m.as_py()).reshape(3, -1) for m in table["masses"]], axis=1)
-    count, freed, followers = (np.bincount(at, m, len(distinct)) for m in masses)
-    freed_or_one = np.where(freed > 1e-9, freed, 1.0)
-    history = count + (freed <= 1e-9)
-    weight = np.where(count > 0, freed_or_one / history / np.maximum(1 - followers, 1e-300), 1.0)
-    answer = np.stack([history, weight])[:, at]
-    return _rows(_MASSES, [(slot, part, b"", np.ascontiguousarray(answer[:, a:b]).tobytes())
+    totals = np.stack([np.bincount(at, m, len(distinct)) for m in _unpack_masses(table["masses"])])
+    return _rows(_MASSES, [(slot, part, b"", _pack_masses(totals[:, at[a:b]]))
                            for part, a, b in zip(table["part"].to_pylist(), edges, edges[1:])])
 
 
+def _backoff(model: Model, masses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each word came before another, and its backoff weight: what is
+    free after it, over what the words that never followed it would have.  If
+    nothing is free, one more count is."""
+    count, freed, followers = masses
+    full = freed <= 1e-9
+    history = count + full
+    unfollowed = 1 - followers / (model.tokens + model.types + 1)
+    return history, np.where(count > 0, np.where(full, 1.0, freed) / history / np.maximum(unfollowed, 1e-300), 1.0)
+
+
 def _score(docs: pa.Table, answers: pa.Table) -> pa.Table:
     docs = _sorted(docs)
-    is_weight = pa.compute.equal(answers["order"], 0)
-    part = _open(docs, answers.filter(pa.compute.invert(is_weight)))
-    weights = answers.filter(is_weight).sort_by("slot")
-    history, weight = np.concatenate([np.frombuffer(m.as_py()).reshape(2, -1) for m in weights["totals"]], axis=1)
+    is_mass = pa.compute.equal(answers["order"], 0)
+    part = _open(docs, answers.filter(pa.compute.invert(is_mass)))
+    history, weight = _backoff(part.model, _unpack_masses(answers.filter(is_mass).sort_by("slot")["totals"]))
     _, before_at = _distinct(part.tokens.before)
     word_count, pair_count = part.word_count[part.word_at], part.pair_count[part.pair_at]
     base = part.model.word(word_count)
@@ -290,9 +304,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
 
     totals = totals.drop("spread").withColumns({"words": spread(1), "pairs": spread(2)})
     masses = by_part.cogroup(totals.groupBy("part")).applyInArrow(_send_masses(parts), _sql(_MASSES))
-    weights = masses.groupBy("slot").applyInArrow(_weigh, _sql(_MASSES)).select(
+    followed = masses.groupBy("slot").applyInArrow(_total_masses, _sql(_MASSES)).select(
         F.lit(0).alias("order"), "slot", "part", F.col("masses").alias("totals"))
-    answers = totals.unionByName(weights, allowMissingColumns=True)
+    answers = totals.unionByName(followed, allowMissingColumns=True)
     schema = (f"`row` {docs.schema[id_column].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, "
               "train_tokens long, base_score double, score double")
     return by_part.cogroup(answers.groupBy("part")).applyInArrow(_score, schema).withColumnRenamed("row", id_column)
