@@ -128,6 +128,16 @@ def _overlaps(least: float):
     return overlaps
 
 
+def _rough_classes(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Of each node and those linked to it, the one with the smallest hash: the
+    first leader of most of its bands.  Nodes with the same one are in one
+    class.  Others may be, too; comparing them again costs time, but no link."""
+    steps = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("step"))
+    steps = steps.select(F.col("step.a").alias("node"), F.col("step.b").alias("to")).unionByName(
+        members.select("node", F.col("node").alias("to")))
+    return steps.groupBy("node").agg(F.min_by("to", F.xxhash64("to", F.lit(0))).alias("root"))
+
+
 def near_duplicate_classes(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -149,7 +159,7 @@ def near_duplicate_classes(
     The candidates of a band are compared with its leader: a random one, then
     the one with most links so far, which is near the middle of its group, and
     so on.  A large group of copies so joins without all its pairs.  Then all
-    candidates that are still in different classes are compared in bands of up
+    candidates that aren't known to be in one class are compared in bands of up
     to SMALL_BAND; in larger ones a link that no leader is part of can be
     missed.
     """
@@ -201,9 +211,12 @@ def near_duplicate_classes(
         if found.isEmpty():
             continue
         links = found if links is None else links.unionByName(found)
-        linked = connected_components(links)
-        roots = members.join(linked, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
-    classes = nodes.select("node", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        roots = _rough_classes(members, links)
+    classes = nodes.select("node", "id")
+    if links is None:
+        classes = classes.withColumn("root", F.col("node"))
+    else:
+        classes = classes.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = classes.groupBy("root").agg(F.min("id").alias(into))
     classes = classes.join(names, "root").select(F.col("node").alias("_node"), into)
     kept = [c for c in docs.columns if c != into]
