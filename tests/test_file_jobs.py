@@ -66,9 +66,7 @@ def test_daily_retail_job_over_text_folders(spark, sf0001, tmp_path):
     paths = reports.run_daily_retail_job(spark, str(stores), str(cat), str(out), day)
     expected = reports.daily_retail_report(spark, sf0001, day).collect()
     text = [r.value for r in spark.read.text(paths["report"]).collect()]
-    assert len(text) == len(expected)
-    got = {tuple(line.split("\t")[:2]) for line in text}
-    assert got == {(r.section, str(r.rank)) for r in expected}
+    assert sorted(text) == sorted("\t".join("" if value is None else str(value) for value in r) for r in expected)
     # Running the whole job again changes nothing.
     reports.run_daily_retail_job(spark, str(stores), str(cat), str(out), day)
     assert sorted(r.value for r in spark.read.text(paths["report"]).collect()) == sorted(text)

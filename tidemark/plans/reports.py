@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,7 +182,9 @@ def run_push_leaderboard_job(
     tables below ``output_folder``: ``preview`` (ten push events with the
     smallest ids), ``top_before_allowlist`` (the ``n`` logins with the most
     push events) and ``leaderboard`` (the ``n`` allowlisted logins with the
-    most push events).  Each event id counts once.
+    most push events).  Each event id counts once.  The archive is parsed once:
+    the few columns of its push events stay on executor disks until the three
+    tables are written.
     """
     from tidemark.plans import activity
     from tidemark.sources.allowlist import read_allowlist
@@ -192,16 +195,19 @@ def run_push_leaderboard_job(
     archive = read_json_events(spark, archive_path).where(~F.col("corrupt") & F.col("id").isNotNull())
     pushes = distinct_events(
         of_type(archive), F.col("actor.login").alias("login"), F.col("repo.name").alias("repo_name"), "created_at"
-    ).withColumn("_id_num", F.col("id").try_cast("bigint"))
+    ).withColumn("_id_num", F.col("id").try_cast("bigint")).persist(StorageLevel.DISK_ONLY)
     preview = top_k(pushes, [F.col("_id_num").asc_nulls_last(), F.col("id").asc()], 10).select(
         "position", "id", "login", "repo_name", "created_at"
     )
-    counts = activity.push_counts(archive)
+    counts = pushes.groupBy("login").agg(F.count(F.lit(1)).alias("push_count"))
     order = [F.col("push_count").desc(), F.col("login").asc_nulls_last()]
     top = top_k(counts, order, n).select("position", "login", "push_count")
-    board = activity.allowlisted_top(archive, allow, n)
+    board = top_k(activity.keep_allowlisted(counts, allow), order, n).select("position", "login", "push_count")
     paths = {name: f"{out}/{name}" for name in ("preview", "top_before_allowlist", "leaderboard")}
-    preview.write.mode("overwrite").parquet(paths["preview"])
-    top.write.mode("overwrite").parquet(paths["top_before_allowlist"])
-    board.write.mode("overwrite").parquet(paths["leaderboard"])
+    try:
+        preview.write.mode("overwrite").parquet(paths["preview"])
+        top.write.mode("overwrite").parquet(paths["top_before_allowlist"])
+        board.write.mode("overwrite").parquet(paths["leaderboard"])
+    finally:
+        pushes.unpersist()
     return paths
