@@ -72,6 +72,31 @@ def test_near_duplicates(spark, rows, docs):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_large_group_of_edited_copies(spark):
+    """The common original is absent, and many copies are only linked to a few others."""
+    rng = random.Random(3)
+    original = sentence(rng, 200).split()
+    texts = []
+    for _ in range(400):
+        words = list(original)
+        for at in rng.sample(range(5, 195), rng.choice((3, 3, 4))):
+            words[at] = f"new{rng.randrange(10**6)}"
+        texts.append(" ".join(words))
+    bags = [{tuple(words[k : k + 5]) for k in range(196)} for words in map(str.split, texts)]
+    assert all(len(bag) == 196 for bag in bags)
+    expected = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        shared = len(bags[a] & bags[b])
+        if shared >= 0.8 * (392 - shared) and expected[a] != expected[b]:
+            low, high = sorted((expected[a], expected[b]))
+            expected = [low if x == high else x for x in expected]
+    assert 1 < len(set(expected)) < len(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(docs).collect()}
+    assert found == dict(enumerate(expected))
+
+
+
 def test_text_statistics(rows, docs):
     judged = quality.apply_quality_rules(docs, [0.0] * (1 << quality.BUCKET_BITS))
     assert judged.columns == docs.columns

@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -24,7 +24,8 @@ from tidemark.llm.words import ALPHANUMERIC, column_of, find_words, mix, shingle
 SLICE_BYTES = 1 << 20
 BANDS, ROWS = 16, 4  # a pair of similarity 0.8 shares a band with probability 0.9998
 LEADER_ROUNDS = 4
-SMALL_BAND = 24  # members of a band that are compared with each other
+SMALL_BAND = 24  # larger bands are compared in blocks
+BLOCK_BYTES, ROW_BYTES = 2 << 20, 1 << 10  # of a block's multisets, each with some bytes more
 _TEXT_BITS = np.uint64(14)  # at most 2**14 texts in a slice
 
 
@@ -128,6 +129,68 @@ def _overlaps(least: float):
     return overlaps
 
 
+def _class_links(least: float):
+    """Links between classes: each multiset of the rows' side is compared with
+    each of the other side, as one product of their incidence matrices."""
+
+    def class_links(block: pa.Table) -> pa.Table:
+        bags = [np.frombuffer(x.as_buffer(), np.uint32) for x in block["bag"]]
+        names = block["root"].combine_chunks().dictionary_encode()
+        root, side = names.indices.to_numpy(), block["is_row"].to_numpy()
+        size = np.array([len(x) for x in bags])
+        place = np.where(side, np.cumsum(side), np.cumsum(~side)) - 1  # within its side
+        prints, owner = np.concatenate(bags), np.repeat(np.arange(len(bags)), size)
+        both = np.intersect1d(prints[side[owner]], prints[~side[owner]])
+        shared = np.zeros((np.count_nonzero(side), np.count_nonzero(~side)), np.float32)
+        for k in range(0, len(both), 4096):
+            some = both[k : k + 4096]
+            column = np.minimum(np.searchsorted(some, prints), len(some) - 1)
+            found = some[column] == prints
+            halves = []
+            for half, length in ((side, shared.shape[0]), (~side, shared.shape[1])):
+                here = found & half[owner]
+                halves.append(np.zeros((length, len(some)), np.float32))
+                halves[-1][place[owner[here]], column[here]] = 1
+            shared += halves[0] @ halves[1].T
+        total = size[side][:, None] + size[~side][None, :] - shared.astype(np.float64)
+        a, b = np.nonzero((shared >= least * total - 1e-9) & (root[side][:, None] != root[~side][None, :]))
+        pairs = np.unique(np.stack([root[side][a], root[~side][b]], axis=1), axis=0)
+        return pa.table({name: names.dictionary.take(pa.array(pairs[:, k])) for k, name in enumerate("ab")})
+
+    return class_links
+
+
+def _links_in_large_bands(bands: DataFrame, bags: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Links between the classes of each band of over SMALL_BAND texts.
+
+    The texts outside a band's largest class are compared with all of the band.
+    Both sides are dealt out in blocks, and a task gets one block of each, so
+    neither a row for each pair nor a whole band comes together.
+    """
+    weighed = roots.join(bags.select("node", (F.octet_length("bag") + ROW_BYTES).alias("bytes")), "node")
+    placed = bands.where(F.col("n") > SMALL_BAND).join(weighed, "node")
+    classes = placed.groupBy("band", "root").agg(F.sum("bytes").alias("bytes"))
+    mixed = classes.groupBy("band").agg(
+        F.count("*").alias("classes"), F.max(F.struct("bytes", "root")).alias("main"), F.sum("bytes").alias("bytes"),
+    ).where("classes > 1").select(
+        "band", F.col("main.root").alias("main"),
+        F.ceil((F.col("bytes") - F.col("main.bytes")) / BLOCK_BYTES).alias("rows"), F.ceil(F.col("bytes") / BLOCK_BYTES).alias("columns"))
+
+    def block(is_row: bool, i: Column, j: Column) -> Column:
+        return F.struct(F.lit(is_row).alias("is_row"), i.alias("i"), j.alias("j"))
+
+    i, j = (F.pmod(F.xxhash64("node"), F.col(side)) for side in ("rows", "columns"))
+    as_row = F.transform(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1), lambda to: block(True, i, to))
+    as_column = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1), lambda to: block(False, to, j))
+    blocks = F.when(F.col("root") == F.col("main"), as_column).otherwise(F.concat(as_row, as_column))
+    return (
+        placed.select("band", "node", "root").join(mixed, "band").join(bags, "node")
+        .select("band", "root", "bag", F.explode(blocks).alias("to"))
+        .select("band", "to.*", "root", "bag")
+        .groupBy("band", "i", "j").applyInArrow(_class_links(similarity), "a binary, b binary")
+    )
+
+
 def _rough_classes(members: DataFrame, links: DataFrame) -> DataFrame:
     """Of each node and those linked to it, the one with the smallest hash: the
     first leader of most of its bands.  Nodes with the same one are in one
@@ -159,9 +222,8 @@ def near_duplicate_classes(
     The candidates of a band are compared with its leader: a random one, then
     the one with most links so far, which is near the middle of its group, and
     so on.  A large group of copies so joins without all its pairs.  Then all
-    candidates that aren't known to be in one class are compared in bands of up
-    to SMALL_BAND; in larger ones a link that no leader is part of can be
-    missed.
+    candidates that aren't yet in one class are compared: pair by pair in bands
+    of up to SMALL_BAND, block by block in larger ones.
     """
     node = F.unhex(F.md5(text))
     texts = docs.select(F.col(id_column).alias("id"), node.alias("node"), F.col(text).alias("text")).where("text is not null")
@@ -179,44 +241,51 @@ def near_duplicate_classes(
         .checkpoint()
     )
     links = tried = None
-    roots = members.select("node", F.col("node").alias("root"))
-    for leaders in range(LEADER_ROUNDS + 1):
-        placed = bands.join(roots, "node")
-        if leaders == LEADER_ROUNDS:
-            placed = lead = placed.where(F.col("n") <= SMALL_BAND)
-        else:
-            rank = [F.xxhash64("node", F.lit(leaders)).alias("hash"), "node", "root"]
-            ranked = placed
-            if leaders % 2 and links is not None:
-                degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg((-F.count("*")).alias("links"))
-                ranked = placed.join(degrees, "node", "left")
-                rank = [F.coalesce("links", F.lit(0)).alias("links"), *rank]
-            lead = ranked.groupBy("band").agg(F.min(F.struct(*rank)).alias("lead")).select("band", "lead.node", "lead.root")
+
+    def compare(placed: DataFrame, lead: DataFrame, apart: Column) -> DataFrame | None:
+        """New links between texts and those that lead their bands."""
+        nonlocal tried
         lead = lead.select("band", F.col("node").alias("leader"), F.col("root").alias("leader_root"))
-        apart = F.col("root") < F.col("leader_root") if leaders == LEADER_ROUNDS else F.col("root") != F.col("leader_root")
         pairs = placed.join(lead, "band").where(apart).select(
             F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = pairs.checkpoint()
         if pairs.isEmpty():
-            continue
+            return None
+        tried = pairs if tried is None else tried.unionByName(pairs)
         found = (
             pairs.join(bags.select(F.col("node").alias("a"), F.col("bag").alias("bag_a")), "a")
             .join(bags.select(F.col("node").alias("b"), F.col("bag").alias("bag_b")), "b")
             .mapInArrow(_overlaps(similarity), "a binary, b binary")
             .checkpoint()
         )
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        if found.isEmpty():
-            continue
-        links = found if links is None else links.unionByName(found)
-        roots = _rough_classes(members, links)
-    classes = nodes.select("node", "id")
-    if links is None:
-        classes = classes.withColumn("root", F.col("node"))
-    else:
-        classes = classes.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        return None if found.isEmpty() else found
+
+    roots = members.select("node", F.col("node").alias("root"))
+    for leaders in range(LEADER_ROUNDS):
+        ranked = placed = bands.join(roots, "node")
+        rank = [F.xxhash64("node", F.lit(leaders)).alias("hash"), "node", "root"]
+        if leaders % 2 and links is not None:
+            degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg((-F.count("*")).alias("links"))
+            ranked = placed.join(degrees, "node", "left")
+            rank = [F.coalesce("links", F.lit(0)).alias("links"), *rank]
+        lead = ranked.groupBy("band").agg(F.min(F.struct(*rank)).alias("lead")).select("band", "lead.node", "lead.root")
+        found = compare(placed, lead, F.col("root") != F.col("leader_root"))
+        if found is not None:
+            links = found if links is None else links.unionByName(found)
+            roots = _rough_classes(members, links)
+    if links is not None:
+        roots = members.join(connected_components(links), "node", "left").select(
+            "node", F.coalesce("root", "node").alias("root")).checkpoint()
+    small = bands.join(roots, "node").where(F.col("n") <= SMALL_BAND)
+    found = compare(small, small, F.col("root") < F.col("leader_root"))
+    between = _links_in_large_bands(bands, bags, roots, similarity).distinct().checkpoint()
+    if found is not None or not between.isEmpty():
+        # Each class known so far is a star of links.
+        links = between.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).where("a != b"))
+        roots = connected_components(links if found is None else links.unionByName(found))
+    classes = nodes.select("node", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = classes.groupBy("root").agg(F.min("id").alias(into))
     classes = classes.join(names, "root").select(F.col("node").alias("_node"), into)
     kept = [c for c in docs.columns if c != into]
