@@ -178,6 +178,18 @@ def test_pseudonyms(spark):
     assert sum(d if k % 2 == 0 else 2 * d - 9 * (d > 4) for k, d in enumerate(digits)) % 10 == 0
 
 
+def test_secrets_in_either_case(spark):
+    # These secrets are made up for the test.
+    lower, mixed, late = "9233a8f01b7c4de5", "9233A8f01b7C4de5", "1234567890123abc"
+    texts = [f'token = "{lower}"', f'TOKEN = "{lower.upper()}"', f"PASSWORD={lower.upper()} END", f"Password={mixed}", f"password={late}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = [r.text for r in pseudonymise(docs, "key").where("n_replaced = 1").orderBy("doc_id").collect()]
+    forms = [r'token = "([0-9a-f]{16})"', r'TOKEN = "([0-9A-F]{16})"', "PASSWORD=([0-9A-F]{16}) END",
+             r"Password=(\d{4}[A-F]\d[a-f]\d\d[a-f]\d[A-F]\d[a-f]{2}\d)", "password=([0-9a-f]{16})"]
+    values = [re.fullmatch(form, text)[1] for form, text in zip(forms, new, strict=True)]
+    assert not {v.lower() for v in values} & {lower, late} and values[1] == values[2]
+
+
 def test_shards(spark, rows, docs):
     many = docs.where("doc_id != 11").crossJoin(spark.range(20).toDF("n")).withColumn("doc_id", F.expr("doc_id * 100 + n")).drop("n")
     out = shard_by_bytes(many, shards=4, tolerance=0.02).select("doc_id", "text", "place.*").collect()

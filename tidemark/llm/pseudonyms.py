@@ -24,8 +24,9 @@ CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 DATE = r"(?<![0-9-])(?:1[89]|2[01])[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])"
 # Access keys and hexadecimal secrets name a person's account.
 ACCESS_KEY = r"\bAKIA[0-9A-Z]{16}\b"
-SECRET = r"(?<=password=|token = \x22)[0-9a-f]{16,64}\b"
-_ALL = "|".join([EMAIL, DATE, SOCIAL_SECURITY, PHONE, CARD, IP_ADDRESS, ACCESS_KEY, SECRET])
+SECRET = r"(?<=(?i:password=|token = \x22))[0-9A-Fa-f]{16,64}\b"
+# A secret may begin like a card number.
+_ALL = "|".join([EMAIL, DATE, SOCIAL_SECURITY, PHONE, SECRET, CARD, IP_ADDRESS, ACCESS_KEY])
 
 
 def _random(key: str, *parts: Column) -> Column:
@@ -104,6 +105,11 @@ def pseudonym(found: Column, key: str) -> Column:
         ".", *[(F.shiftright(n, shift) % 256).cast("string") for shift in (24, 16, 8, 0)]))[0]
     day = F.datediff(F.try_to_date(found, "yyyy-MM-dd"), F.lit(_FIRST_DAY).cast("date"))
     new_date = F.date_add(F.lit(_FIRST_DAY).cast("date"), _permute_number(day, key, *_DAYS).cast("int")).cast("string")
+    secret = (
+        F.when(~found.rlike("[A-F]"), _permute_characters(found, key, [_HEX]))
+        .when(~found.rlike("[a-f]"), _permute_characters(found, key, [_HEX.upper()]))
+        .otherwise(_permute_characters(found, key, [_DIGITS, _HEX[10:], _HEX[10:].upper()]))
+    )
     name = F.substring_index(found, "@", 1)
     # The country code of a phone number stays.
     prefix = F.regexp_extract(found, r"^(\+[0-9]{1,3}(?=[ .(-]))?", 0)
@@ -115,7 +121,7 @@ def pseudonym(found: Column, key: str) -> Column:
             F.lit("AKIA"), _permute_characters(F.substring(found, 5, 16), key, [_DIGITS + _UPPER])))
         .when(found.rlike(r"^[0-9]+(\.[0-9]+){3}$"), new_address)
         .when(found.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.coalesce(new_date, found))
-        .when(found.rlike("[a-f]") | (F.length(found) > 23), _permute_characters(found, key, [_HEX]))
+        .when(found.rlike("[A-Fa-f]") | (F.length(found) > 23), secret)
         .when(F.length(digits).between(13, 19), F.when(_luhn_sum(digits, 1) % 10 == 0, card).otherwise(found))
         .otherwise(F.concat(prefix, _in_format(rest, _permute_characters(F.regexp_replace(rest, "[^0-9]", ""), key, [_DIGITS]))))
     )
