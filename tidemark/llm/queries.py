@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.contamination import match_benchmark
 from tidemark.llm.katz import score_texts
+from tidemark.llm.language_id import identify_languages, learn_languages
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.pseudonyms import pseudonymise
 from tidemark.llm.quality import apply_quality_rules, ngram_weights
 from tidemark.llm.repeats import remove_repeats
 from tidemark.llm.sharding import shard_by_bytes
+from tidemark.llm.token_alignment import align_tokens
 from tidemark.llm.token_counts import count_tokens
 from tidemark.llm.url_rules import judge_urls, mine_url_rules
 from tidemark.llm.weighted_minhash import near_duplicate_classes
@@ -107,3 +109,21 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus; the other documents are held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return score_texts(read_table(spark, data_dir, "documents"), held_out)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of four fifths
+    of them; the others are held out."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 5 == 0)
+    filters = learn_languages(docs.where("not held_out"))
+    found = identify_languages(docs, filters, ["doc_id", "held_out"])
+    return found.select("doc_id", "held_out", F.col("language").alias("lang_pred"), F.col("share").alias("score"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how the tokens of the byte-level BPE vocabulary and of the
+    SentencePiece model in the folder that TOKENIZER_DIR names correspond."""
+    folder = os.environ["TOKENIZER_DIR"]
+    texts, _ = align_tokens(
+        read_table(spark, data_dir, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    return texts.withColumnRenamed("groups", "groups_sha256")

@@ -24,7 +24,7 @@ from tidemark.llm.words import column_of, text_slices
 
 
 
-def _steady_characters() -> tuple[str, str, str]:
+def steady_characters() -> tuple[str, str, str]:
     """Letters, numbers and all characters, as regex classes, of the Latin
     blocks: no Unicode version has changed their kind.  Texts with other
     characters are encoded whole by the library."""
@@ -33,16 +33,16 @@ def _steady_characters() -> tuple[str, str, str]:
     return "".join(kinds[0]), "".join(kinds[1]), "".join(map(re.escape, characters))
 
 
-def _splitter() -> re.Pattern:
+def splitter() -> re.Pattern:
     """How byte-level BPE vocabularies split text into pre-tokens: English
     contractions, then runs of letters, of numbers or of other characters with
     one space before, then white space."""
-    letters, numbers, _ = _steady_characters()
+    letters, numbers, _ = steady_characters()
     return re.compile(
         rf"'(?:s|t|re|ve|m|ll|d)| ?(?:[{letters}]+|[{numbers}]+|[^\s{letters}{numbers}]+)|\s+(?!\S)|\s+")
 
 
-def _byte_letters() -> str:
+def byte_letters() -> str:
     """The character that stands for each byte in a byte-level vocabulary:
     itself if printable in Latin-1, else the next free one from U+0100."""
     shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -61,7 +61,7 @@ class _Lengths(dict):
 
     def __init__(self, frequent: dict[str, int], tokenizer: Tokenizer):
         super().__init__(frequent)
-        self.frequent, self.encode, self.letters = frequent, tokenizer.model.tokenize, _byte_letters()
+        self.frequent, self.encode, self.letters = frequent, tokenizer.model.tokenize, byte_letters()
 
     def __missing__(self, piece: str) -> int:
         if len(self) >= CACHE_SIZE + len(self.frequent):
@@ -71,9 +71,9 @@ class _Lengths(dict):
         return count
 
 
-def _split_rules(definition: str) -> tuple[list[str], bool]:
+def split_rules(definition: str) -> tuple[list[str], bool]:
     """The special strings a tokenizer looks for inside texts, and whether it
-    splits texts as ``_splitter`` does."""
+    splits texts as ``splitter`` does."""
     tokenizer = json.loads(definition)
     split = tokenizer["pre_tokenizer"] or {}
     plain = (
@@ -99,10 +99,10 @@ def count_tokens(
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
-    special, plain = _split_rules(definition)
+    special, plain = split_rules(definition)
     frequent: dict[str, int] = {}
     if plain:
-        split = _splitter()
+        split = splitter()
         seen: collections.Counter[str] = collections.Counter()
         for (sample,) in docs.select(F.substring(text, 1, 20_000)).limit(WARM_ROWS).toLocalIterator():
             seen.update(split.findall(sample or ""))
@@ -121,7 +121,7 @@ def _counter(shared, text: str, carry: list[str], into: str):
             tokenizer = Tokenizer.from_str(definition)
             worker += [tokenizer, _Lengths(frequent, tokenizer)]
         tokenizer, lengths = worker
-        split, steady = _splitter().findall, re.compile(f"[{_steady_characters()[2]}]*").fullmatch
+        split, steady = splitter().findall, re.compile(f"[{steady_characters()[2]}]*").fullmatch
 
         def tokens(value: str) -> int:
             if plain and steady(value) and not any(s in value for s in special):

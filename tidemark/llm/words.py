@@ -30,16 +30,17 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def byte_classes(separators: bytes) -> np.ndarray:
-    """A table from byte to the byte that words are compared by: separators
-    become 0 and A-Z become lower case."""
+    """A table from byte to the byte that words are compared by: separators,
+    of which the space is one, become 0 and A-Z become lower case."""
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
+    table[0] = 32
     table[list(separators)] = 0
     return table
 
 
 # White space separates words; everything else belongs to them.
-SPACED = byte_classes(b"\x00 \t\n\x0b\x0c\r")
+SPACED = byte_classes(b" \t\n\x0b\x0c\r")
 # Only digits, letters and non-ASCII characters belong to words.
 ALPHANUMERIC = byte_classes(bytes(b for b in range(128) if not chr(b).isalnum()))
 
@@ -114,7 +115,8 @@ def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         # A text of k words is complete now; the next step would reach into the next text.
         complete = words.first[:-1][counts == k]
         whole.append((complete, rolled[complete]))
-        rolled[: total - k] = mix(rolled[: total - k] * _MIX_1 ^ hashes[k:])
+        if k < total:
+            rolled[: total - k] = mix(rolled[: total - k] * _MIX_1 ^ hashes[k:])
     for at, value in whole:
         rolled[at] = value
     left = words.first[1:][text_of] - np.arange(total)
