@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -28,7 +29,7 @@ from tidemark.llm.words import column_of, text_slices
 from tidemark.session import run_folder
 
 SLICE_BYTES = 1 << 19
-KNOWN_PIECES, PIECE_LENGTH = 200_000, 64  # pre-tokens that a worker remembers
+KNOWN_PARTS = 400_000  # that a worker remembers of each vocabulary before a new slice
 FREQUENT_LINKS = 1 << 20  # the most links whose counts are broadcast
 
 SCHEMA = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>"
@@ -41,82 +42,114 @@ class Tokens(NamedTuple):
     ends: np.ndarray
 
 
-class _ByteLevelTokens:
-    """Ids and character ends of texts, of which each pre-token is encoded once."""
+class _Spans(dict):
+    """Ids of tokens, and how many bytes each covers.
 
+    Both kinds of vocabulary cut a text at spaces before they look for tokens,
+    so each part is encoded once.  The dictionary leads from a part to its
+    number; ``begin[number]`` is the place of its first token.
+    """
+
+    pieces: list[bytes]  # of each id
+
+    def __init__(self):
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.ids, self.lengths, self.begin, self.spelt = array("q"), array("q"), array("q", [0]), array("b")
+
+    def __missing__(self, part: str) -> int:
+        ids, ends = self.encode(part)
+        lengths = [end - before for before, end in zip([0, *ends], ends)]
+        pieces = [self.pieces[k] for k in ids]
+        if not part.isascii():  # a character of several bytes may hold several tokens
+            lengths = list(map(len, pieces))
+        self.ids.extend(ids)
+        self.lengths.extend(lengths)
+        self.begin.append(len(self.ids))
+        self.spelt.append(b"".join(pieces) == part.encode())
+        number = self[part] = len(self)
+        return number
+
+    def parts(self, text: str) -> list[str]:
+        """Parts of the text that no token crosses the ends of."""
+        raise NotImplementedError
+
+    def encode(self, part: str) -> tuple[list[int], list[int]]:
+        """Ids, and the character at which each token's span ends."""
+        raise NotImplementedError
+
+    def find(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids and lengths of all tokens, the text of each, and whether each text is spelt by its tokens."""
+        if len(self) > KNOWN_PARTS:
+            self.forget()
+        numbers, counts = [], []
+        for text in texts:
+            parts = self.parts(text)
+            counts.append(len(parts))
+            numbers += map(self.__getitem__, parts)
+        number, text_of = np.array(numbers, np.int64), np.repeat(np.arange(len(texts)), counts)
+        begin = np.array(self.begin)
+        size = np.diff(begin)[number]
+        token = np.arange(size.sum()) + np.repeat(begin[number] - np.cumsum(size) + size, size)
+        wrong = np.bincount(text_of, np.array(self.spelt)[number] == 0, len(texts))
+        return np.array(self.ids)[token], np.array(self.lengths)[token], np.repeat(text_of, size), wrong == 0
+
+
+class _ByteLevelSpans(_Spans):
     def __init__(self, definition: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
         self.plain = split_rules(definition)[1]
         self.split, self.steady = splitter().findall, re.compile(f"[{steady_characters()[2]}]*").fullmatch
-        self.known: dict[str, tuple[list[int], list[int]]] = {}
         bytes_of = {letter: byte for byte, letter in enumerate(byte_letters())}
-        special = {t for t, token in self.tokenizer.get_added_tokens_decoder().items() if token.special}
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        special = {number for number, token in self.tokenizer.get_added_tokens_decoder().items() if token.special}
         self.pieces = [b""] * self.tokenizer.get_vocab_size()
-        for piece, number in vocabulary.items():
+        for piece, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
             if number not in special:
                 self.pieces[number] = bytes(bytes_of[c] for c in piece)
 
-    def _encode(self, piece: str) -> tuple[list[int], list[int]]:
-        """Ids, and by how many characters each one's end lies behind the last."""
-        found = self.tokenizer.encode(piece, add_special_tokens=False)
-        ends = [end for _, end in found.offsets]
-        return found.ids, [end - before for before, end in zip([0, *ends], ends)]
-
-    def __call__(self, text: str) -> tuple[list[int], np.ndarray]:
-        if not (self.plain and self.steady(text)):
-            ids, steps = self._encode(text)
-            return ids, np.cumsum(steps)
-        ids, steps, known = [], [], self.known
-        for piece in self.split(text):
-            found = known.get(piece)
-            if found is None:
-                found = self._encode(piece)
-                if len(piece) <= PIECE_LENGTH:
-                    if len(known) >= KNOWN_PIECES:
-                        known.clear()
-                    known[piece] = found
-            ids += found[0]
-            steps += found[1]
-        return ids, np.cumsum(steps)
-
-
-class _PieceTokens:
-    """Ids and character ends of texts with a space before them, which the model adds."""
+    def parts(self, text: str) -> list[str]:
+        return self.split(text) if self.plain and self.steady(text) else [text]
+
+    def encode(self, part: str) -> tuple[list[int], list[int]]:
+        found = self.tokenizer.encode(part, add_special_tokens=False)
+        return found.ids, [end for _, end in found.offsets]
+
+
+class _PieceSpans(_Spans):
+    """The text must begin with a space, which the model would add."""
 
     def __init__(self, model: bytes):
+        super().__init__()
         self.model = SentencePieceProcessor(model_proto=model)
-        size = self.model.vocab_size()
+        names = self.model.id_to_piece(list(range(self.model.vocab_size())))
         self.pieces = [
-            bytes([int(piece[3:5], 16)]) if self.model.is_byte(k) else piece.replace("▁", " ").encode()
-            for k, piece in enumerate(self.model.id_to_piece(list(range(size))))]
+            bytes([int(name[3:5], 16)]) if self.model.is_byte(k) else name.replace("▁", " ").encode()
+            for k, name in enumerate(names)]
+        self.split = None if any(re.search("[^▁]▁", name) for name in names) else re.compile(" +[^ ]*").findall
+
+    def parts(self, text: str) -> list[str]:
+        return self.split(text) if self.split else [text]
 
-    def __call__(self, text: str) -> tuple[list[int], np.ndarray]:
-        found = self.model.encode(text, return_type="offset_mapping", num_threads=1)
-        return found["ids"], np.array([end for _, end in found["offsets"]], np.int64) + 1
+    def encode(self, part: str) -> tuple[list[int], list[int]]:
+        if part == " ":
+            return [self.model.piece_to_id("▁")], [1]
+        found = self.model.encode(part[1:], return_type="offset_mapping", num_threads=1)
+        return found["ids"], [end + 1 for _, end in found["offsets"]]
 
 
-def _spans(texts: list[str | None], a: _ByteLevelTokens, b: _PieceTokens) -> tuple[Tokens, Tokens, np.ndarray]:
+def _tokens(texts: list[str | None], a: _ByteLevelSpans, b: _PieceSpans) -> tuple[Tokens, Tokens, np.ndarray]:
     """Tokens of both sides, with ends counted over all texts, and the end of
     each text.  A text that either side's tokens don't spell has no tokens."""
-    sides: tuple[list, list] = ([], [])
-    text_ends, at = [], 0
-    lengths = [np.array([len(p) for p in side.pieces]) for side in (a, b)]
-    for text in texts:
-        if text:
-            spelt = f" {text}".encode()
-            found = a(f" {text}"), b(text)
-            if all(b"".join(map(side.pieces.__getitem__, ids)) == spelt for side, (ids, _) in zip((a, b), found)):
-                for side, length, (ids, ends) in zip(sides, lengths, found):
-                    ids = np.array(ids, np.int64)
-                    # A character of several bytes may hold several tokens.
-                    side.append((ids, at + (ends if len(spelt) == len(text) + 1 else np.cumsum(length[ids]))))
-                at += len(spelt)
-        text_ends.append(at)
-    a_tokens, b_tokens = (
-        Tokens(*(np.concatenate([np.zeros(0, np.int64), *(part[k] for part in side)]) for k in (0, 1))) for side in sides)
-    return a_tokens, b_tokens, np.array(text_ends, np.int64)
+    spaced = [f" {text}" if text else "" for text in texts]
+    sides = [side.find(spaced) for side in (a, b)]
+    good = sides[0][3] & sides[1][3]
+    tokens = [Tokens(ids[good[text_of]], np.cumsum(lengths[good[text_of]])) for ids, lengths, text_of, _ in sides]
+    sizes = [len(text.encode()) if whole else 0 for text, whole in zip(spaced, good)]
+    return *tokens, np.cumsum(sizes, dtype=np.int64)
 
 
 def _spell_groups(a: Tokens, b: Tokens, group: tuple[np.ndarray, np.ndarray], names: np.ndarray) -> list[str]:
@@ -133,11 +166,11 @@ def id_names(size: int) -> np.ndarray:
     return np.array([[f"{number}{sign}" for number in range(size)] for sign in ",|;"], object)
 
 
-def align_texts(texts: list[str | None], a: _ByteLevelTokens, b: _PieceTokens, names: np.ndarray) -> dict[str, pa.Array]:
+def align_texts(texts: list[str | None], a: _ByteLevelSpans, b: _PieceSpans, names: np.ndarray) -> dict[str, pa.Array]:
     """The columns of SCHEMA for ``texts``.  ``pairs`` holds the different
     linked ids of a text, as A's id times B's vocabulary size plus B's id, and
     ``times`` how often each is linked."""
-    left, right, text_ends = _spans(texts, a, b)
+    left, right, text_ends = _tokens(texts, a, b)
     cuts = np.intersect1d(left.ends, right.ends, assume_unique=True)
     group = np.searchsorted(cuts, left.ends), np.searchsorted(cuts, right.ends)
     text_of = np.searchsorted(text_ends, cuts)
@@ -179,7 +212,7 @@ def _aligner(shared, text: str, carry: list[str]):
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, model, worker = shared.value
         if not worker:  # the first task of this worker; later ones find what it knows
-            a, b = _ByteLevelTokens(definition), _PieceTokens(model)
+            a, b = _ByteLevelSpans(definition), _PieceSpans(model)
             worker += [a, b, id_names(max(len(a.pieces), len(b.pieces)))]
         for batch in text_slices(batches, text, SLICE_BYTES):
             found = align_texts(column_of(batch, text).to_pylist(), *worker)
