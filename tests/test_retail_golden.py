@@ -78,7 +78,7 @@ def test_unsold_products_ignore_free_items(spark, day_dir):
 def test_daily_report_sections(spark, day_dir):
     rows = reports.daily_retail_report(spark, day_dir, day="2024-03-01").collect()
     got = {(r.section, r.rank): r for r in rows}
-    assert got[("bonus_count", 1)].txn_count == 10
+    assert got[("count_with_bonus", 1)].txn_count == 10
     assert got[("most_transactions", 1)].customer_id == 3
     assert got[("top_spender", 1)].amount == Decimal("98.0000")
     assert [got[("revenue_by_name", i)].name for i in (1, 2, 3)] == ["Playset", "Wordbook", "apron"]

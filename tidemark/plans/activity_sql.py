@@ -150,3 +150,34 @@ SELECT date_trunc('hour', created_at) AS hour, count(*) AS events, count(*) FILT
   max(lag) FILTER (lag > 3600000000) // 1000000 AS max_lag_seconds
 FROM lags GROUP BY 1
 """
+
+ACTOR_SESSIONS_SQL = EVENTS_CTE + """, marked AS (
+  SELECT *, coalesce(created_at > lag(created_at) OVER w + INTERVAL 30 MINUTE, true) AS begins
+  FROM ev WHERE actor_id IS NOT NULL WINDOW w AS (PARTITION BY actor_id ORDER BY created_at, id)
+), numbered AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY actor_id ORDER BY created_at, id) AS session FROM marked
+)
+SELECT actor_id, min(created_at) AS started_at, max(created_at) AS ended_at, count(*) AS events,
+  count(*) FILTER (type = 'PushEvent') AS push_events, count(DISTINCT repo_id) AS repos
+FROM numbered GROUP BY actor_id, session"""
+
+ROLLING_ACTIVE_ACTORS_SQL = EVENTS_CTE + """, hours AS (
+  SELECT unnest(generate_series(min(date_trunc('hour', created_at)), max(date_trunc('hour', created_at)), INTERVAL 1 HOUR)) AS hour
+  FROM ev
+), active AS (
+  SELECT date_trunc('hour', created_at) AS hour, actor_id, count(*) AS n FROM ev GROUP BY ALL
+)
+SELECT h.hour, CAST(coalesce(sum(a.n) FILTER (a.hour = h.hour), 0) AS BIGINT) AS events,
+  count(DISTINCT a.actor_id) FILTER (a.hour = h.hour) AS actors, count(DISTINCT a.actor_id) AS day_actors
+FROM hours h LEFT JOIN active a ON a.hour <= h.hour AND a.hour > h.hour - INTERVAL 24 HOUR
+GROUP BY h.hour"""
+
+STREAM_DELIVERY_LOG_SQL = EVENTS_CTE + """, receipts AS (
+  SELECT event_id, count(DISTINCT receipt_id) AS deliveries, min(received_at) AS first_received_at
+  FROM event_receipts GROUP BY event_id
+)
+SELECT coalesce(event_id, id) AS event_id,
+  CASE WHEN id IS NULL THEN 'lost' WHEN event_id IS NULL THEN 'no_receipt' ELSE 'stored' END AS status,
+  created_at, first_received_at, coalesce(deliveries, 0) AS deliveries,
+  CAST(trunc((epoch_us(first_received_at) - epoch_us(created_at)) / 1000000) AS BIGINT) AS delay_seconds
+FROM ev FULL JOIN receipts ON id = event_id"""

@@ -89,7 +89,7 @@ def daily_report(day_txns: DataFrame, products: DataFrame, n: int = 10) -> DataF
         [F.col("product_id").asc()],
     )
     return (
-        _section(bonus, "bonus_count", F.lit(1), txn_count=F.col("promoted_rows"))
+        _section(bonus, "count_with_bonus", F.lit(1), txn_count=F.col("promoted_rows"))
         .unionByName(_section(most, "most_transactions", F.lit(1), customer_id=F.col("customer_id"), txn_count=F.col("txn_count")))
         .unionByName(_section(top, "top_spender", F.lit(1), customer_id=F.col("customer_id"), amount=F.col("total_amount")))
         .unionByName(
@@ -128,7 +128,8 @@ def run_daily_retail_job(
     Reads the day's store files (``txn/<day>/...`` below
     ``transactions_folder``) and the catalogue files, loads both with bad
     lines set aside (file, line and reason), and writes the report as text
-    lines to ``<output_folder>/report``.
+    lines to ``<output_folder>/report``.  The same facts are kept as a table in
+    ``<output_folder>/facts``.
     """
     out = output_folder.rstrip("/")
     txn_lines = read_text_lines(spark, transactions_folder, within=f"txn/{day}")
@@ -141,10 +142,11 @@ def run_daily_retail_job(
         .drop("file_date")
     )
     report = daily_report(day_txns, read_catalogue_table(spark, f"{out}/tables/catalogue"))
-    report.orderBy("section", "rank").select(report_text(report).alias("value")).write.mode("overwrite").text(
-        f"{out}/report"
-    )
+    report.write.mode("overwrite").parquet(f"{out}/facts")
+    facts = spark.read.parquet(f"{out}/facts")
+    facts.orderBy("section", "rank").select(report_text(facts).alias("value")).write.mode("overwrite").text(f"{out}/report")
     return {
+        "facts": f"{out}/facts",
         "report": f"{out}/report",
         "transactions": txn_paths["transactions"],
         "quarantine": txn_paths["quarantine"],

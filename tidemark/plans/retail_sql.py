@@ -238,3 +238,47 @@ SELECT customer_id, last_date, txn_count, total_amount,
   CAST(1 + 5 * (rank() OVER (ORDER BY total_amount) - 1) // count(*) OVER () AS INTEGER) AS spend_score
 FROM customers
 """
+
+BASKETS_CTE = VALID_TRANSACTIONS_CTE + """, bought AS (
+  SELECT * FROM valid WHERE quantity > 0
+), items AS (
+  SELECT DISTINCT file_name, customer_id, product_id FROM bought
+), together AS (
+  SELECT a.product_id, b.product_id AS other_product_id, count(*) AS baskets,
+    CAST(row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id) AS INTEGER) AS position
+  FROM items a JOIN items b USING (file_name, customer_id) WHERE a.product_id <> b.product_id GROUP BY a.product_id, b.product_id
+  QUALIFY position <= 10
+)
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = BASKETS_CTE + """
+SELECT product_id, position, other_product_id, baskets,
+  baskets / (SELECT count(*) FROM items i WHERE i.product_id = t.product_id) AS share
+FROM together t"""
+
+CUSTOMER_OFFERS_SQL = BASKETS_CTE + """, owned AS (
+  SELECT DISTINCT customer_id, product_id FROM bought
+), scores AS (
+  SELECT customer_id, other_product_id AS product_id, CAST(sum(baskets) AS BIGINT) AS score
+  FROM owned JOIN together USING (product_id) GROUP BY ALL
+)
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS INTEGER) AS position,
+  product_id, name, score
+FROM scores s JOIN catalogue USING (product_id)
+WHERE NOT EXISTS (SELECT 1 FROM owned o WHERE o.customer_id = s.customer_id AND o.product_id = s.product_id)
+QUALIFY position <= 10"""
+
+MATCHED_RETURNS_SQL = VALID_TRANSACTIONS_CTE + """, ordered AS (
+  SELECT *, row_number() OVER (ORDER BY txn_date, txn_time, file_name, line_no) AS place FROM valid
+)
+SELECT r.file_name, r.line_no, r.customer_id, r.product_id, r.txn_date, r.quantity, r.amount,
+  p.file_name, p.line_no, p.txn_date, p.quantity, p.amount
+FROM ordered r LEFT JOIN ordered p
+  ON p.customer_id = r.customer_id AND p.product_id = r.product_id AND p.quantity > 0 AND p.place < r.place
+WHERE r.quantity < 0
+QUALIFY row_number() OVER (PARTITION BY r.place ORDER BY p.place DESC NULLS LAST) = 1"""
+
+SALES_SUBTOTALS_SQL = VALID_TRANSACTIONS_CTE + """
+SELECT regexp_extract(file_name, '[^/]*$') AS store, txn_date, product_id, CAST(sum(amount) AS DECIMAL(38,4)) AS amount,
+  sum(quantity) AS units, count(*) AS txn_count, count(DISTINCT customer_id) AS customers
+FROM valid GROUP BY CUBE (store, txn_date, product_id)"""

@@ -123,11 +123,20 @@ def read_json_events(
     text = F.trim("value", F.lit(JSON_WHITESPACE))
     is_object, value = single_json_object(F.col("text"))
     judged = lines.select(text.alias("text")).where("text != ''").select("text", is_object.alias("ok"), value.alias("value"))
+    return parse_objects(judged, schema).withColumn("corrupt", ~F.col("ok")).drop("ok")
+
+
+def parse_objects(judged: DataFrame, schema: T.StructType = ARCHIVE_SCHEMA) -> DataFrame:
+    """Replace ``text`` and its VARIANT ``value`` by the fields of ``schema``.
+
+    All fields are null where ``ok`` is false.  Other columns stay in front.
+    """
+    others = [c for c in judged.columns if c not in ("text", "value")]
     parsed = judged.select(
-        "ok", F.when(F.col("ok"), F.col("value")).alias("value"),
+        *others, F.when(F.col("ok"), F.col("value")).alias("value"),
         F.from_json(F.when(F.col("ok"), F.col("text")), schema, {"timestampNTZFormat": CREATED_AT_FORMAT}).alias("event"))
     fields = [_text_where_text(F.col(f"event.{f.name}"), f.dataType, f"$.{f.name}").alias(f.name) for f in schema.fields]
-    return parsed.select(*fields, (~F.col("ok")).alias("corrupt"))
+    return parsed.select(*others, *fields)
 
 
 def _text_where_text(column: Column, data_type: T.DataType, path: str) -> Column:
