@@ -143,11 +143,11 @@ def _total(table: pa.Table) -> pa.Table:
     counts = np.concatenate([_from_planes(c.as_py(), 5) for c in table["counts"]])
     totals = np.bincount(at, counts, len(first)).astype(np.int64)
     spread = [int(totals.sum()), int(np.count_nonzero(totals)), *np.bincount(np.minimum(totals, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2].tolist()]
-    mine = np.zeros(edges[-1], np.uint64)
-    mine[first] = 1
+    mine = np.zeros(edges[-1], bool)
+    mine[first] = True
     totals = totals[at]
     return _rows(_TOTALS, [
-        (order, slot, part, _planes(totals[a:b], 5), _planes(mine[a:b], 1), spread if n == 0 else [0] * len(spread))
+        (order, slot, part, _planes(totals[a:b], 5), np.packbits(mine[a:b]).tobytes(), spread if n == 0 else [0] * len(spread))
         for n, (part, a, b) in enumerate(zip(table["part"].to_pylist(), edges, edges[1:]))])
 
 
@@ -191,10 +191,10 @@ def _open(docs: pa.Table, totals: pa.Table) -> _Part:
     answers = {}
     for order in (1, 2):
         own = totals.filter(pa.compute.equal(totals["order"], order)).sort_by("slot")
-        answers[order] = [np.concatenate([_from_planes(x.as_py(), width) for x in own[name]])
-                          for name, width in (("totals", 5), ("first", 1))]
-    return _Part(tokens, _model(totals), words, word_at, answers[1][0].astype(np.int64), pair_at,
-                 answers[2][0].astype(np.int64), answers[2][1] == 1)
+        sums = [_from_planes(x.as_py(), 5) for x in own["totals"]]
+        first = [np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=len(s)) for x, s in zip(own["first"], sums)]
+        answers[order] = np.concatenate(sums).astype(np.int64), np.concatenate(first) == 1
+    return _Part(tokens, _model(totals), words, word_at, answers[1][0], pair_at, *answers[2])
 
 
 def _send_masses(partitions: int):
