@@ -72,6 +72,21 @@ def test_near_duplicates(spark, rows, docs):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_short_texts_alone(spark):
+    """Three words beside nothing else, or before a text of over 1 MB."""
+    texts = ["one two three", "long " * 250_000, "one two three", "four"]
+    for count, expected in ((1, [0]), (4, [0, 1, 0, 3])):
+        docs = spark.createDataFrame(list(enumerate(texts[:count])), "doc_id long, text string").coalesce(1)
+        assert [r.class_id for r in near_duplicate_classes(docs).orderBy("doc_id").collect()] == expected
+    benchmark = spark.createDataFrame([("i", "two three")], "item_id string, text string")
+    assert [r.match.n_hit for r in match_benchmark(docs, benchmark).orderBy("doc_id").collect()] == [2, 0, 2, 0]
+
+
+def test_words_hold_nul(spark):
+    docs = spark.createDataFrame([(1, "a\x00b c"), (2, "a b")], "doc_id long, text string")
+    assert {r.doc_id: r.n_tokens for r in score_texts(docs, F.lit(False)).collect()} == {1: 3, 2: 3}
+
+
 def test_large_group_of_edited_copies(spark):
     """The common original is absent, and many copies are only linked to a few others."""
     rng = random.Random(3)
@@ -178,6 +193,20 @@ def test_pseudonyms(spark):
     assert sum(d if k % 2 == 0 else 2 * d - 9 * (d > 4) for k, d in enumerate(digits)) % 10 == 0
 
 
+def test_ordinary_numbers_stay(spark):
+    # The last text's card number and secrets are made up for the test.
+    texts = ["row 1 2 3 4 5 6 7 8 9 10 11 12 13 14 end", "1111 2222 3333 4444 5555 6666", "20 30 40 50 60 70 80 90", "sha 9233a8f01b7c4de59233a8f01b7c4de5",
+             "2023-02-30 and 1234567812345678"]
+    long = "9" * 70 + "a" * 10
+    docs = spark.createDataFrame(list(enumerate([*texts, f"api_key: '{long}', 4111-1111-1111-1111, 2023-02-30"])), "doc_id long, text string")
+    new = [(r.text, r.n_replaced) for r in pseudonymise(docs, "key").orderBy("doc_id").collect()]
+    assert new[:-1] == [(text, 0) for text in texts]
+    assert re.fullmatch(r"api_key: '[0-9a-f]{80}', (\d{4}-){3}\d{4}, 2023-02-30", new[-1][0]) and new[-1][1] == 2
+    assert long[:20] not in new[-1][0] and "4111-1111-1111-1111" not in new[-1][0]
+    with pytest.raises(ValueError):
+        pseudonymise(docs, "")
+
+
 def test_secrets_in_either_case(spark):
     # These secrets are made up for the test.
     lower, mixed, late = "9233a8f01b7c4de5", "9233A8f01b7C4de5", "1234567890123abc"

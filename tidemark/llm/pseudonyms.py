@@ -20,11 +20,14 @@ EMAIL = r"[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 IP_ADDRESS = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?!\.?[0-9])"
 PHONE = r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 SOCIAL_SECURITY = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+# A card number is written in one piece or in the groups that are printed on cards.
+_GROUPS = r"[0-9]{4}(?:[ -][0-9]{4}){3}(?:[ -][0-9]{1,3})?|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"
+CARD = rf"(?<![0-9])(?:[0-9]{{13,19}}|(?<![0-9][ -])(?:{_GROUPS})(?![ -][0-9]))(?![0-9])"
 DATE = r"(?<![0-9-])(?:1[89]|2[01])[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])"
 # Access keys and hexadecimal secrets name a person's account.
 ACCESS_KEY = r"\bAKIA[0-9A-Z]{16}\b"
-SECRET = r"(?<=(?i:password=|token = \x22))[0-9A-Fa-f]{16,64}\b"
+_LABEL = r"(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)[\x22']? {0,2}[=:] {0,2}[\x22']?"
+SECRET = rf"(?=[0-9A-Fa-f]{{16}})(?<={_LABEL})[0-9A-Fa-f]{{16,}}\b"
 # A secret may begin like a card number.
 _ALL = "|".join([EMAIL, DATE, SOCIAL_SECURITY, PHONE, SECRET, CARD, IP_ADDRESS, ACCESS_KEY])
 
@@ -121,27 +124,32 @@ def pseudonym(found: Column, key: str) -> Column:
             F.lit("AKIA"), _permute_characters(F.substring(found, 5, 16), key, [_DIGITS + _UPPER])))
         .when(found.rlike(r"^[0-9]+(\.[0-9]+){3}$"), new_address)
         .when(found.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.coalesce(new_date, found))
-        .when(found.rlike("[A-Fa-f]") | (F.length(found) > 23), secret)
+        .when(found.rlike("^[0-9A-Fa-f]+$") & (found.rlike("[A-Fa-f]") | (F.length(found) > 19)), secret)
         .when(F.length(digits).between(13, 19), F.when(_luhn_sum(digits, 1) % 10 == 0, card).otherwise(found))
         .otherwise(F.concat(prefix, _in_format(rest, _permute_characters(F.regexp_replace(rest, "[^0-9]", ""), key, [_DIGITS]))))
     )
 
 
 def pseudonymise(docs: DataFrame, key: str, text: str = "text", count: str = "n_replaced") -> DataFrame:
-    """Replace every personal value in ``text`` and add how many there were.
+    """Replace every personal value in ``text`` and add how many were replaced.
 
     Found are e-mail addresses (the domain stays), phone and social security
     numbers, card numbers with a valid check digit, IPv4 addresses, dates from
-    1800 to 2199 that exist, access keys and labelled secrets.  Null texts stay
-    null with a count of 0; all other text stays as it is.  ``key`` is the
-    secret of the permutation.  A column that is already named ``count`` is
-    replaced.
+    1800 to 2199 that exist, access keys, and hexadecimal secrets behind a
+    label such as ``password=`` or ``api_key: ``.  All other text stays as it
+    is.  Null texts stay null with a count of 0, and an empty table stays empty.
+    Repeated rows stay equal.  ``key`` is the secret of the permutation: whoever
+    has it can undo the pseudonyms.  A column that is already named ``count``
+    is replaced.
     """
+    if not key:
+        raise ValueError("pseudonyms need a key")
     found = F.regexp_extract_all(text, F.lit(_ALL), F.lit(0))
     between = F.split(text, _ALL, -1)
-    rows = docs.withColumn(count, found).withColumn(
-        text, F.when(F.size(count) > 0, F.array_join(F.flatten(F.zip_with(
-            between, F.transform(F.col(count), lambda value: pseudonym(value, key)),
-            lambda gap, value: F.array(gap, F.coalesce(value, F.lit(""))))), "")).otherwise(F.col(text)))
-    return rows.withColumn(count, F.coalesce(F.size(count), F.lit(0)).cast("long")).withColumn(
+    rows = docs.withColumn(count, F.transform(found, lambda value: F.struct(
+        value.alias("old"), F.coalesce(pseudonym(value, key), value).alias("new"))))
+    rows = rows.withColumn(text, F.when(F.size(count) > 0, F.array_join(F.flatten(F.zip_with(
+        between, F.col(count), lambda gap, value: F.array(gap, F.coalesce(value.new, F.lit(""))))), "")).otherwise(F.col(text)))
+    replaced = F.filter(F.col(count), lambda value: value.new != value.old)
+    return rows.withColumn(count, F.coalesce(F.size(replaced), F.lit(0)).cast("long")).withColumn(
         count, F.greatest(F.col(count), F.lit(0)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,9 +73,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with personal values replaced by pseudonyms."""
+    """Every document with personal values replaced by pseudonyms.  Without
+    PSEUDONYM_KEY, the run has a random key that nobody knows afterwards."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return pseudonymise(docs, key=os.environ.get("PSEUDONYM_KEY", "tidemark"))
+    return pseudonymise(docs, key=os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
