@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.llm.columns import other_columns, quoted
 from tidemark.llm.words import ALPHANUMERIC, column_of, find_words, shingle_hashes, text_bytes, text_slices
 
 SHARD_BYTES = 4 << 20
@@ -153,21 +154,22 @@ def match_benchmark(
     equal results, repeated items count once.
     """
     spark = docs.sparkSession
-    carry = [c for c in (docs.columns if carry is None else carry) if c != into]
+    carry = other_columns(docs, into) if carry is None else [c for c in carry if c.lower() != into.lower()]
     items = benchmark.select(
         F.coalesce(F.col(item).cast("string"), F.lit("")).alias("id"), F.coalesce(item_text, F.lit("")).alias("text"))
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("id"))).first()[0] or 0
     blocks = size // block_bytes + 1
     kept = list(dict.fromkeys([*carry, text]))
-    found = docs.select(*kept)
+    short = {name: f"c{k}" for k, name in enumerate(kept)}
+    found = docs.select(*(F.col(quoted(name)).alias(c) for name, c in short.items()))
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toArrow()
         shared = spark.sparkContext.broadcast(
             benchmark_windows(part["id"].combine_chunks(), part["text"].combine_chunks(), window))
-        columns = carry if block == blocks - 1 else kept
-        schema = T.StructType([*(docs.schema[c] for c in columns), T.StructField(into, MATCH)])
-        found = found.mapInArrow(_matcher(shared, text, columns, into, window), schema)
-    return found
+        columns = [short[name] for name in (carry if block == blocks - 1 else kept)]
+        schema = T.StructType([*(found.schema[c] for c in columns), T.StructField("found", MATCH)])
+        found = found.mapInArrow(_matcher(shared, short[text], columns, "found", window), schema)
+    return found.select(*(F.col(short[name]).alias(name) for name in carry), F.col("found").alias(into))
 
 
 def _matcher(shared, text: str, columns: list[str], into: str, depth: int):

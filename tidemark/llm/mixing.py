@@ -15,6 +15,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import other_columns, quoted
+
 BLOCKS = 256  # of each source
 _PROBES = 16  # exponents tried in one pass over the sources
 
@@ -86,7 +88,8 @@ def mix_sources(
     like any other, and so is each distinct value.  A column that is already
     named ``into`` is replaced.
     """
-    row = F.struct(*[c for c in docs.columns if c != into]).alias("row")
+    row = F.struct(*map(quoted, other_columns(docs, into))).alias("row")
+    source, id_column, text = quoted(source), quoted(id_column), quoted(text)
     order = F.xxhash64(F.lit(seed), id_column, text)
     counted = docs.select(
         row,

@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import other_columns, quoted
+
 WINDOW = 8  # words of a passage whose repetition counts
 MIN_WORDS = 20
 MAX_REPEATED = 30  # percent of words that lie in repeated passages
@@ -139,12 +141,13 @@ def apply_quality_rules(docs: DataFrame, weights: list[float], text: str = "text
     fails.  Rows are judged one by one, so repeated rows get equal results.  A
     column that is already named ``into`` is replaced.
     """
-    kept = [c for c in docs.columns if c != into]
-    out = docs.select(F.struct(*kept).alias("_row"), F.col(text).alias("_text"))
+    row = F.struct(F.lit(0), *map(quoted, other_columns(docs, into)))
+    out = docs.select(row.alias("_row"), F.col(quoted(text)).alias("_text"))
     statistics = text_statistics(F.col("_text"))
     for name, column in statistics.items():
         out = out.withColumn(name, column)
     out = out.withColumn("score", ngram_score(F.col("_text"), weights))
     results = [c for c in (*statistics, "score") if c[0] != "_"]
     verdict = (~F.col("base_failed") & (F.col("score") >= MIN_SCORE)).alias("kept")
-    return out.select("_row", F.struct(*results, verdict).alias("_into")).select("_row.*", F.col("_into").alias(into))
+    return out.select("_row", F.struct(*results, verdict).alias("_into")).select(
+        *(F.col("_row")[c].alias(c) for c in other_columns(docs, into)), F.col("_into").alias(into))

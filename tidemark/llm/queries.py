@@ -88,7 +88,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
     )
-    return shard_by_bytes(docs, size=F.col("size")).select(
+    return shard_by_bytes(docs, size=F.col("size"), carry=["doc_id", "size", "text_crc32"]).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "place.shard", "place.slot",
         F.lit(None).cast("int").alias("grown_shard"))
 

@@ -14,6 +14,7 @@ from bisect import bisect_right
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import other_columns, quoted
 from tidemark.operators.layout import with_row_index
 
 TEXT_BITS, ROW_BITS = 40, 23  # of the 63-bit sort key
@@ -79,6 +80,7 @@ def shard_by_bytes(
     size: Column | None = None,
     tolerance: float = 0.01,
     into: str = "place",
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """Add the struct ``into`` with each document's ``shard`` (from 0) and its
     ``slot`` in it (from 0, without gaps).
@@ -87,12 +89,14 @@ def shard_by_bytes(
     one; a null text weighs one.  Shards differ by at most about twice
     ``tolerance`` of their mean.  Equal texts share a shard, unless their group
     is too large for that.  Repeated rows are placed like any others.  A column
-    that is already named ``into`` is replaced.
+    that is already named ``into`` is replaced.  ``carry`` names the columns to
+    return beside it (all, if not given); no others are moved.
     """
+    row = F.struct(*map(quoted, other_columns(docs, into) if carry is None else carry))
+    id_column, text = quoted(id_column), quoted(text)
     if size is None:
         size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
     key = sort_key(id_column, text)
-    row = F.struct(*[c for c in docs.columns if c != into])
     sizes = docs.select(key.alias("key"), size.alias("size")).checkpoint()
     splitters = byte_splitters(sizes, shards, tolerance)
     placed = with_row_index(

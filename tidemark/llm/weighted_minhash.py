@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import other_columns, quoted
 from tidemark.llm.components import connected_components
 from tidemark.llm.words import ALPHANUMERIC, column_of, find_words, mix, shingle_hashes, text_bytes, text_slices
 
 SLICE_BYTES = 1 << 20
 BANDS, ROWS = 16, 4  # a pair of similarity 0.8 shares a band with probability 0.9998
-LEADER_ROUNDS = 4
+LEADER_ROUNDS = 2
 SMALL_BAND = 24  # larger bands are compared in blocks
 BLOCK_BYTES, ROW_BYTES = 2 << 20, 1 << 10  # of a block's multisets, each with some bytes more
 _TEXT_BITS = np.uint64(14)  # at most 2**14 texts in a slice
@@ -220,11 +221,11 @@ def near_duplicate_classes(
     is already named ``into`` is replaced.
 
     The candidates of a band are compared with its leader: a random one, then
-    the one with most links so far, which is near the middle of its group, and
-    so on.  A large group of copies so joins without all its pairs.  Then all
+    the one with most links so far, which is near the middle of its group.  A large group of copies so joins without all its pairs.  Then all
     candidates that aren't yet in one class are compared: pair by pair in bands
     of up to SMALL_BAND, block by block in larger ones.
     """
+    id_column, text = quoted(id_column), quoted(text)
     node = F.unhex(F.md5(text))
     texts = docs.select(F.col(id_column).alias("id"), node.alias("node"), F.col(text).alias("text")).where("text is not null")
     signed = texts.mapInArrow(_sign("text", ["id", "node"], shingle), "id long, node binary, bands array<long>")
@@ -286,11 +287,11 @@ def near_duplicate_classes(
         links = between.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).where("a != b"))
         roots = connected_components(links if found is None else links.unionByName(found))
     classes = nodes.select("node", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    names = classes.groupBy("root").agg(F.min("id").alias(into))
-    classes = classes.join(names, "root").select(F.col("node").alias("_node"), into)
-    kept = [c for c in docs.columns if c != into]
+    names = classes.groupBy("root").agg(F.min("id").alias("class"))
+    classes = classes.join(names, "root").select("node", "class")
+    row = F.struct(F.lit(0), *map(quoted, other_columns(docs, into)))
     return (
-        docs.select(*kept, node.alias("_node"))
-        .join(classes, "_node", "left")
-        .select(*kept, F.coalesce(into, F.col(id_column)).alias(into))
+        docs.select(row.alias("row"), F.col(id_column).alias("id"), node.alias("node"))
+        .join(classes, "node", "left")
+        .select(*(F.col("row")[c].alias(c) for c in other_columns(docs, into)), F.coalesce("class", "id").alias(into))
     )
