@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import quoted
 from tidemark.llm.contamination import match_benchmark
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.quality import apply_quality_rules, ngram_weights
@@ -33,7 +34,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     judged = apply_quality_rules(docs, ngram_weights(docs, good), into=into)
     # A filter would be moved below the statistics, and compute each of them over and over.
     kept = F.filter(F.array(into), lambda quality: quality.kept)
-    return judged.select(*docs.columns, F.explode(kept).alias(into)).select(*docs.columns)
+    return judged.select(*map(quoted, docs.columns), F.explode(kept).alias(into)).select(*map(quoted, docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,19 +43,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     into = _unused(docs, "class_id")
     classes = near_duplicate_classes(docs, into=into)
     first = classes.where(F.col("doc_id").eqNullSafe(F.col(into)))
-    return first.dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    return first.dropDuplicates(["doc_id", "text"]).select(*map(quoted, docs.columns))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     into = _unused(docs, "match")
     matched = match_benchmark(docs, read_table(spark, data_dir, "benchmark"), into=into)
-    return matched.where(F.col(into).getField("n_hit") == 0).select(*docs.columns)
+    return matched.where(F.col(into).getField("n_hit") == 0).select(*map(quoted, docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draw documents by tempered source weights; some come more than once."""
-    return mix_sources(docs, into=_unused(docs, "mix")).select(*docs.columns)
+    return mix_sources(docs, into=_unused(docs, "mix")).select(*map(quoted, docs.columns))
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
