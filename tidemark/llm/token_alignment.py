@@ -14,6 +14,7 @@ import hashlib
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -46,99 +47,132 @@ class _Spans(dict):
     """Ids of tokens, and how many bytes each covers.
 
     Both kinds of vocabulary cut a text at spaces before they look for tokens,
-    so each part is encoded once.  The dictionary leads from a part to its
-    number; ``begin[number]`` is the place of its first token.
+    so each part is encoded once, together with all other new ones.  The
+    dictionary leads from a part to its number; ``begin[number]`` is the place
+    of its first token.
     """
 
-    pieces: list[bytes]  # of each id
-
-    def __init__(self):
+    def __init__(self, pieces: list[bytes]):
+        self.pieces = pieces  # of each id
+        self.sizes = np.array(list(map(len, pieces)))
         self.forget()
 
     def forget(self) -> None:
         self.clear()
         self.ids, self.lengths, self.begin, self.spelt = array("q"), array("q"), array("q", [0]), array("b")
 
-    def __missing__(self, part: str) -> int:
-        ids, ends = self.encode(part)
-        lengths = [end - before for before, end in zip([0, *ends], ends)]
-        pieces = [self.pieces[k] for k in ids]
-        if not part.isascii():  # a character of several bytes may hold several tokens
-            lengths = list(map(len, pieces))
-        self.ids.extend(ids)
-        self.lengths.extend(lengths)
-        self.begin.append(len(self.ids))
-        self.spelt.append(b"".join(pieces) == part.encode())
-        number = self[part] = len(self)
-        return number
+    def learn(self, parts: list[str]) -> None:
+        ids, ends, part_of = self.encode(parts)
+        one_byte = np.array([part.isascii() for part in parts])
+        # A character of several bytes may hold several tokens.
+        lengths = np.where(one_byte[part_of], np.diff(ends, prepend=0), self.sizes[ids])
+        tokens = np.append(0, np.cumsum(np.bincount(part_of, minlength=len(parts))))
+        places = np.append(0, np.cumsum(self.sizes[ids]))[tokens].tolist()
+        written = b"".join([self.pieces[k] for k in ids.tolist()])
+        self.spelt.extend([written[i:j] == part.encode() for part, i, j in zip(parts, places, places[1:])])
+        self.begin.frombytes((tokens[1:] + len(self.ids)).tobytes())
+        self.ids.frombytes(ids.tobytes())
+        self.lengths.frombytes(lengths.tobytes())
+        self.update(zip(parts, range(len(self), len(self) + len(parts))))
 
     def parts(self, text: str) -> list[str]:
         """Parts of the text that no token crosses the ends of."""
         raise NotImplementedError
 
-    def encode(self, part: str) -> tuple[list[int], list[int]]:
-        """Ids, and the character at which each token's span ends."""
+    def encode(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the tokens of all parts, the character of the joined parts at
+        which each token's span ends, and the part that it is from."""
         raise NotImplementedError
 
     def find(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids and lengths of all tokens, the text of each, and whether each text is spelt by its tokens."""
         if len(self) > KNOWN_PARTS:
             self.forget()
-        numbers, counts = [], []
-        for text in texts:
-            parts = self.parts(text)
-            counts.append(len(parts))
-            numbers += map(self.__getitem__, parts)
-        number, text_of = np.array(numbers, np.int64), np.repeat(np.arange(len(texts)), counts)
-        begin = np.array(self.begin)
-        size = np.diff(begin)[number]
-        token = np.arange(size.sum()) + np.repeat(begin[number] - np.cumsum(size) + size, size)
-        wrong = np.bincount(text_of, np.array(self.spelt)[number] == 0, len(texts))
-        return np.array(self.ids)[token], np.array(self.lengths)[token], np.repeat(text_of, size), wrong == 0
+        of_texts = list(map(self.parts, texts))
+        parts = list(chain.from_iterable(of_texts))
+        new = [part for part in dict.fromkeys(parts) if part not in self]
+        if new:
+            self.learn(new)
+        number = np.fromiter(map(self.__getitem__, parts), np.int64, len(parts))
+        text_of = np.repeat(np.arange(len(texts)), list(map(len, of_texts)))
+        begin = np.frombuffer(self.begin, np.int64)
+        first = begin[number]
+        size = begin[number + 1] - first
+        token = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+        wrong = np.bincount(text_of, np.frombuffer(self.spelt, np.int8)[number] == 0, len(texts))
+        ids, lengths = (np.frombuffer(known, np.int64)[token] for known in (self.ids, self.lengths))
+        return ids, lengths, np.repeat(text_of, size), wrong == 0
 
 
 class _ByteLevelSpans(_Spans):
     def __init__(self, definition: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
         self.plain = split_rules(definition)[1]
         self.split, self.steady = splitter().findall, re.compile(f"[{steady_characters()[2]}]*").fullmatch
         bytes_of = {letter: byte for byte, letter in enumerate(byte_letters())}
         special = {number for number, token in self.tokenizer.get_added_tokens_decoder().items() if token.special}
-        self.pieces = [b""] * self.tokenizer.get_vocab_size()
+        pieces = [b""] * self.tokenizer.get_vocab_size()
         for piece, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
             if number not in special:
-                self.pieces[number] = bytes(bytes_of[c] for c in piece)
+                pieces[number] = bytes(bytes_of[c] for c in piece)
+        super().__init__(pieces)
 
     def parts(self, text: str) -> list[str]:
         return self.split(text) if self.plain and self.steady(text) else [text]
 
-    def encode(self, part: str) -> tuple[list[int], list[int]]:
-        found = self.tokenizer.encode(part, add_special_tokens=False)
-        return found.ids, [end for _, end in found.offsets]
+    def encode(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = self.tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+        part_of = np.array(found.word_ids, np.int64)
+        begin = np.append(0, np.cumsum(list(map(len, parts))))
+        return np.array(found.ids, np.int64), np.array([end for _, end in found.offsets], np.int64) + begin[part_of], part_of
 
 
 class _PieceSpans(_Spans):
     """The text must begin with a space, which the model would add."""
 
     def __init__(self, model: bytes):
-        super().__init__()
         self.model = SentencePieceProcessor(model_proto=model)
         names = self.model.id_to_piece(list(range(self.model.vocab_size())))
-        self.pieces = [
+        super().__init__([
             bytes([int(name[3:5], 16)]) if self.model.is_byte(k) else name.replace("▁", " ").encode()
-            for k, name in enumerate(names)]
+            for k, name in enumerate(names)])
         self.split = None if any(re.search("[^▁]▁", name) for name in names) else re.compile(" +[^ ]*").findall
 
     def parts(self, text: str) -> list[str]:
-        return self.split(text) if self.split else [text]
-
-    def encode(self, part: str) -> tuple[list[int], list[int]]:
-        if part == " ":
-            return [self.model.piece_to_id("▁")], [1]
-        found = self.model.encode(part[1:], return_type="offset_mapping", num_threads=1)
-        return found["ids"], [end + 1 for _, end in found["offsets"]]
+        return self.split(text) if self.split else [text] if text else []
+
+    def encode(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sizes = np.array(list(map(len, parts)))
+        begin = np.append(0, np.cumsum(sizes))
+        # Parts in a row are a text like any other, but a space at the end of one, or what the model takes for one,
+        # would join the next part.
+        alone = [k for k, part in enumerate(parts) if not self.split or part[-1] in " ▁"]
+        ids, starts, ends = [], [], []
+        for first, last in self._stretches(alone, len(parts)):
+            text, shift = "".join(parts[first:last]), int(begin[first])
+            if text == " ":
+                found = {"ids": [self.model.piece_to_id("▁")], "offsets": [(-1, 0)]}
+            else:
+                found = self.model.encode(text[1:], return_type="offset_mapping", num_threads=1)
+            ids += found["ids"]
+            spans = np.array(found["offsets"], np.int64).reshape(-1, 2) + shift + 1  # after the model's own space
+            starts.append(spans[:, 0])
+            ends.append(spans[:, 1])
+        starts, ends = np.concatenate(starts), np.concatenate(ends)
+        return np.array(ids, np.int64), ends, np.searchsorted(begin, starts, "right") - 1
+
+    @staticmethod
+    def _stretches(alone: list[int], size: int) -> Iterator[tuple[int, int]]:
+        """Ranges of parts to encode at once: each of ``alone`` by itself."""
+        first = 0
+        for k in alone:
+            if first < k:
+                yield first, k
+            yield k, k + 1
+            first = k + 1
+        if first < size:
+            yield first, size
 
 
 def _tokens(texts: list[str | None], a: _ByteLevelSpans, b: _PieceSpans) -> tuple[Tokens, Tokens, np.ndarray]:
