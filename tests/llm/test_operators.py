@@ -307,6 +307,16 @@ def test_repeats(rows, docs):
         assert (r.n_bytes, r.n_removed, r.n_spans) == (len(data), sum(cut), len(re.findall(b"\x01+", bytes(cut))))
 
 
+def test_repeats_of_rows_without_an_id(spark):
+    passage, rest = "passage " * 5 + "that stands in every text", " and " + "a rest that only rows without an id hold " * 2
+    rows = [(None, passage + rest, 1), (5, passage, 2), (None, passage + rest, 3), (None, None, 4)]
+    table = spark.createDataFrame(rows, "`my.id` long, `the.text` string, Doc int")
+    found = remove_repeats(table, "my.id", "the.text").collect()
+    assert sorted((r["my.id"] or 0, r.n_bytes, bytes(r.kept).decode()) for r in found) == sorted(
+        [(5, len(passage), passage), (0, 0, ""), *[(0, len(passage + rest), rest)] * 2])
+    assert remove_repeats(table.where("false"), "my.id", "the.text").count() == 0
+
+
 def test_mixing(docs):
     out = mix_sources(docs, max_repeats=1.5).select("source", "doc_id", "mix.*")
     tokens = {r.source: r.t for r in mix_sources(docs, max_repeats=1.0).select("source", "mix.*").groupBy("source").agg(F.sum("n_tokens").alias("t")).collect()}

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import quoted
 from tidemark.llm.words import mix, text_bytes
 
 LENGTH = 50  # of the strings
@@ -28,6 +29,7 @@ PART = 26  # of the marks
 REACH = LENGTH - PART  # a mark begins at most so many bytes into its string
 GROUP_BYTES = 10 << 20  # of text in a group of documents
 _WIDTH = LENGTH + REACH + 6  # bytes around a mark, filled up to whole words
+_NO_ID = (1 << 63) - 1  # stands for a null id
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -315,20 +317,26 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     Returns for each document its id, ``n_bytes`` of its UTF-8 text,
     ``n_removed`` bytes, ``n_spans`` runs of removed bytes and ``kept``, the
     remaining bytes.  Strings are compared as they were before any removal.  A
-    null text is empty.  Ids must be integers and not null; rows with the same
-    id count as one owner, and none of them loses text to another.
+    null text is empty.  Ids are integers below 2^63 - 1; a null id counts as
+    larger than all others.  Rows with the same id, or without one, count as
+    one owner, and none of them loses text to another.  An empty table gives an
+    empty one.
     """
     spark = docs.sparkSession
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    docs = docs.select(F.col(quoted(id_column)).cast("long").alias("doc"), F.col(quoted(text)).alias("text"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // GROUP_BYTES + 1
     placed = docs.select(
-        F.col(id_column).cast("long").alias("doc"), F.coalesce(text, F.lit("")).alias("text"),
-        F.pmod(F.xxhash64(id_column), F.lit(parts)).cast("int").alias("part"),
+        F.coalesce("doc", F.lit(_NO_ID)).alias("doc"), F.coalesce("text", F.lit("")).alias("text"),
+        # Rows without an id are dealt by their texts.
+        F.pmod(F.xxhash64("doc", F.when(F.col("doc").isNull(), F.col("text"))), F.lit(parts)).cast("int").alias("part"),
     ).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "part")
     marks = placed.groupBy("part").applyInArrow(_send_marks(parts), "queue int, part int, marks binary")
     often = marks.groupBy("queue").applyInArrow(_repeated_marks, "queue int, part int, marks binary")
     tuples = placed.groupBy("part").cogroup(often.groupBy("part")).applyInArrow(
         _send_tuples(parts), "queue int, part int, rows binary, owners binary")
     found = tuples.groupBy("queue").applyInArrow(_sort_tuples, "part int, marks binary, hashes binary, masks binary")
-    return placed.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(
-        _cut, "doc long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("doc", id_column)
+    cut = placed.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(
+        _cut, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return cut.select(
+        F.nullif("doc", F.lit(_NO_ID)).alias(id_column), "n_bytes", "n_removed", "n_spans", "kept")
