@@ -2,13 +2,14 @@
 
 The tokenizer splits a text into pre-tokens and encodes each by itself, so a
 text's count is the sum over its pre-tokens.  A table of frequent pre-tokens
-and their lengths is broadcast; the rest are encoded by the tokenizer library
-once per worker and kept in a bounded cache.  No pre-token is shuffled.
+and their lengths is broadcast: those that the vocabulary itself lists, since
+it was made of the strings that are frequent in text.  The rest are encoded by
+the tokenizer library once per worker and kept in a bounded cache.  No
+pre-token is shuffled, and each text is read once.
 """
 
 from __future__ import annotations
 
-import collections
 import json
 import re
 import unicodedata
@@ -16,14 +17,12 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from tidemark.llm.words import column_of, text_slices
 
 
-
 def steady_characters() -> tuple[str, str, str]:
     """Letters, numbers and all characters, as regex classes, of the Latin
     blocks: no Unicode version has changed their kind.  Texts with other
@@ -50,8 +49,6 @@ def byte_letters() -> str:
     return "".join(chr(b if b in shown else next(free)) for b in range(256))
 
 
-WARM_ROWS = 2000  # documents whose pre-tokens fill the broadcast table; they don't affect the counts
-TABLE_SIZE = 50_000
 CACHE_SIZE = 1_000_000
 SLICE_BYTES = 1 << 20
 
@@ -86,13 +83,29 @@ def split_rules(definition: str) -> tuple[list[str], bool]:
     return [t["content"] for t in tokenizer["added_tokens"]], plain
 
 
+def frequent_lengths(tokenizer: Tokenizer) -> dict[str, int]:
+    """Token count of every vocabulary entry that is a whole pre-token."""
+    split, letters = splitter().findall, byte_letters()
+    as_bytes = {ord(letter): byte for byte, letter in enumerate(letters)}
+    lengths = {}
+    for entry in tokenizer.get_vocab(with_added_tokens=False):
+        try:
+            piece = entry.translate(as_bytes).encode("latin-1").decode()
+        except UnicodeError:  # part of a character, or no bytes at all
+            continue
+        if split(piece) == [piece]:
+            lengths[piece] = len(tokenizer.model.tokenize(entry))
+    return lengths
+
+
 def count_tokens(
     docs: DataFrame, tokenizer_file: str, text: str = "text", carry: list[str] | None = None, into: str = "n_tokens"
 ) -> DataFrame:
     """Add ``into``: the number of tokens of the whole text, without added
     begin or end tokens; special strings inside a text count as one token.
 
-    A null text is empty and has no tokens.  ``carry`` names the columns to
+    A null text is empty and has no tokens; repeated rows are counted each by
+    itself, and an empty table gives an empty one.  ``carry`` names the columns to
     return beside it (all, if not given); a column that is already named
     ``into`` is replaced.
     """
@@ -100,14 +113,7 @@ def count_tokens(
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
     special, plain = split_rules(definition)
-    frequent: dict[str, int] = {}
-    if plain:
-        split = splitter()
-        seen: collections.Counter[str] = collections.Counter()
-        for (sample,) in docs.select(F.substring(text, 1, 20_000)).limit(WARM_ROWS).toLocalIterator():
-            seen.update(split.findall(sample or ""))
-        encode = _Lengths({}, Tokenizer.from_str(definition))
-        frequent = {p: encode[p] for p, _ in seen.most_common(TABLE_SIZE)}
+    frequent = frequent_lengths(Tokenizer.from_str(definition)) if plain else {}
     shared = spark.sparkContext.broadcast((definition, special, plain, frequent, []))
     carry = [c for c in (docs.columns if carry is None else carry) if c != into]
     schema = T.StructType([*(docs.schema[c] for c in carry), T.StructField(into, T.LongType())])
