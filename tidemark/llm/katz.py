@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.words import SPACED, find_words, mix, text_bytes
 
 PART_BYTES = 10 << 20  # of text
+PARTS_IN_TASK = 8  # at most, on average: large corpora get more tasks than the session's default
 DISCOUNTED = 5  # counts up to this are discounted by Good-Turing
 _KEY_BYTES = 6
 _START, _END = np.uint64(0x517CC1B727220A95), np.uint64(0x2545F4914F6CDD1D)
@@ -279,7 +280,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
         F.col(id_column).alias("row"), F.coalesce(text, F.lit("")).alias("text"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.pmod(F.xxhash64(id_column, text), F.lit(parts)).cast("int").alias("part"),
-    ).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "part")
+    ).repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), parts // PARTS_IN_TASK), "part")
     by_part = placed.groupBy("part")
     counts = by_part.applyInArrow(_send_counts(parts), _sql(_COUNTS))
     totals = counts.groupBy("order", "slot").applyInArrow(_total, _sql(_TOTALS))

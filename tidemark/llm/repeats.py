@@ -28,6 +28,7 @@ LENGTH = 50  # of the strings
 PART = 26  # of the marks
 REACH = LENGTH - PART  # a mark begins at most so many bytes into its string
 GROUP_BYTES = 10 << 20  # of text in a group of documents
+PARTS_IN_TASK = 8  # groups, at most, on average: large corpora get more tasks than the session's default
 _WIDTH = LENGTH + REACH + 6  # bytes around a mark, filled up to whole words
 _NO_ID = (1 << 63) - 1  # stands for a null id
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -330,7 +331,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
         F.coalesce("doc", F.lit(_NO_ID)).alias("doc"), F.coalesce("text", F.lit("")).alias("text"),
         # Rows without an id are dealt by their texts.
         F.pmod(F.xxhash64("doc", F.when(F.col("doc").isNull(), F.col("text"))), F.lit(parts)).cast("int").alias("part"),
-    ).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "part")
+    ).repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), parts // PARTS_IN_TASK), "part")
     marks = placed.groupBy("part").applyInArrow(_send_marks(parts), "queue int, part int, marks binary")
     often = marks.groupBy("queue").applyInArrow(_repeated_marks, "queue int, part int, marks binary")
     tuples = placed.groupBy("part").cogroup(often.groupBy("part")).applyInArrow(
