@@ -41,7 +41,8 @@ def rows():
     near = " ".join([*words[:100], "changed", *words[101:]])
     passage = sentence(rng, 30)
     texts = [base, base, near, None, None, "", " \n\t", "one", "one", passage + " " + sentence(rng, 60),
-             sentence(rng, 40) + " " + passage, sentence(rng, 5000), "é€ " * 40, "a " * 300, "\x00\x1f odd \x85 text"]
+             sentence(rng, 40) + " " + passage, sentence(rng, 5000), "é€ " * 40, "a " * 300, "\x00\x1f odd \x85 text",
+             "a # line\nother $5 & <b>\na # line\n\n \nother\na # line\r"]
     texts += [sentence(rng, rng.randint(1, 80)) for _ in range(25)]
     return [(i, t, None if i % 9 == 0 else f"s{i % 3}", "x", "y") for i, t in enumerate(texts)]
 
@@ -122,8 +123,8 @@ def test_text_statistics(rows, docs):
         seen = collections.Counter(windows)
         inside = {k + d for k, w in enumerate(windows) if seen[w] > 1 for d in range(8)}
         lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
-        assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == (
-            len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(inside))
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(inside))
         assert r.kept != (len(words) < 20 or 100 * len(inside) > 30 * len(words))
 
 
@@ -325,3 +326,24 @@ def test_mixing(docs):
     assert max(drawn[s] / tokens[s] for s in drawn) > 1
     assert out.groupBy("doc_id", "epoch").count().where("count > 1").isEmpty()
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("max_repeats", [1.1, 2.0, 100.0])
+def test_mixing_reaches_its_weights(spark, max_repeats):
+    rng = random.Random(8)
+    rows = [(k, source, "w " * rng.randint(1, 30)) for k, source in enumerate(["big"] * 900 + ["mid"] * 250 + ["small"] * 60 + [None] * 20)]
+    have = collections.Counter()
+    for _, source, text in rows:
+        have[source] += len(text.split())
+    total = have.total()
+
+    def wanted(exponent):
+        powers = {s: (n / total) ** exponent for s, n in have.items()}
+        return {s: p / sum(powers.values()) * total for s, p in powers.items()}
+
+    exponent = next(x / 10_000 for x in range(10_001) if all(w <= max_repeats * have[s] * (1 + 1e-9) for s, w in wanted(x / 10_000).items()))
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    drawn = mix_sources(docs, max_repeats=max_repeats).groupBy("source").agg(F.sum("mix.n_tokens").alias("tokens")).collect()
+    assert len(drawn) == len(have)
+    for r in drawn:
+        assert abs(r.tokens - wanted(exponent)[r.source]) <= 30 + 0.002 * r.tokens
