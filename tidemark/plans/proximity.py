@@ -20,11 +20,12 @@ STEPS_BETWEEN_CUTS = 5
 def walk_from_staff(pushes: DataFrame, staff: DataFrame, stop: float = 0.5) -> DataFrame:
     """Each repository's ``closeness`` to ``staff`` and who pushes to it.
 
-    ``pushes`` has one row per push (``login``, ``repo_id``).  Every step moves
-    the shares of the walk from logins to repositories and back, as two joins on
-    aggregated edges.  After k steps ``(1 - stop) ** k`` of the walk is left, so
-    the number of steps depends on ``stop`` alone.  What is then left is given
-    to the repositories in proportion, so that the values sum to 1.
+    ``pushes`` has one row per push (``login``, ``repo_id``).  How often the walk
+    is expected at each login is a fixed point: the start, plus what comes back
+    from the repositories.  Every step applies that rule once more, as two joins
+    on aggregated edges.  After k steps ``(1 - stop) ** k`` of the walk is left,
+    so the number of steps depends on ``stop`` alone.  What is then left is
+    given to the repositories in proportion, so that the values sum to 1.
     """
     if not 0 < stop <= 1:
         raise ValueError("stop must be above 0 and at most 1")
@@ -44,20 +45,22 @@ def walk_from_staff(pushes: DataFrame, staff: DataFrame, stop: float = 0.5) -> D
     if not count:
         return repos.select("repo_id", F.lit(0.0).alias("closeness"), "staff_pushes", "other_pushes")
 
-    walkers = starts.select("login", F.lit(1.0 / count).alias("share"))
-    stopped, left, step = None, 1.0, 0
+    starts = starts.select("login", F.lit(1.0 / count).alias("visits"))
+
+    def at_repos(logins: DataFrame) -> DataFrame:
+        return edges.join(logins, "login").groupBy("repo_id").agg(F.sum(F.col("visits") * F.col("to_repo")).alias("visits"))
+
+    logins, left, step = starts, 1 - stop, 1
     while left > LEFT_OVER:
-        step += 1
-        arrived = edges.join(walkers, "login").groupBy("repo_id").agg(F.sum(F.col("share") * F.col("to_repo")).alias("share"))
-        here = arrived.select("repo_id", (F.col("share") * stop).alias("closeness"))
-        stopped = here if stopped is None else stopped.unionByName(here).groupBy("repo_id").agg(F.sum("closeness").alias("closeness"))
-        walkers = edges.join(arrived, "repo_id").groupBy("login").agg(
-            F.sum(F.col("share") * F.col("to_login") * (1 - stop)).alias("share"))
+        back = edges.join(at_repos(logins), "repo_id").select(
+            "login", (F.col("visits") * F.col("to_login") * (1 - stop)).alias("visits"))
+        logins = starts.unionByName(back).groupBy("login").agg(F.sum("visits").alias("visits"))
         left *= 1 - stop
+        step += 1
         if step % STEPS_BETWEEN_CUTS == 0:
-            walkers, stopped = walkers.checkpoint(), stopped.checkpoint()
-    return repos.join(stopped, "repo_id", "left").select(
-        "repo_id", (F.coalesce("closeness", F.lit(0.0)) / (1 - left)).alias("closeness"), "staff_pushes", "other_pushes")
+            logins = logins.checkpoint()
+    return repos.join(at_repos(logins), "repo_id", "left").select(
+        "repo_id", (F.coalesce("visits", F.lit(0.0)) * stop / (1 - left)).alias("closeness"), "staff_pushes", "other_pushes")
 
 
 def repos_near_staff(spark: SparkSession, data_dir: str, stop: float = 0.5) -> DataFrame:
