@@ -221,7 +221,9 @@ def unsold_products_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     from the per-product sets of sale dates; each product compares it with
     the dates it sold on, so only the output pairs are ever produced.
     """
-    txns = transactions(spark, data_dir).select("txn_date", "product_id")
+    # The join below asks for ids that are not null.  With the same filter on
+    # both uses, they share one scan and one shuffle.
+    txns = transactions(spark, data_dir).select("txn_date", "product_id").where("product_id is not null")
     sold_days = txns.groupBy("product_id").agg(F.collect_set("txn_date").alias("_sold"))
     all_days = sold_days.select(F.explode("_sold").alias("_d")).agg(F.sort_array(F.collect_set("_d"))).scalar()
     products = catalogue(spark, data_dir).select("product_id", "name")
