@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import write_events
 from tidemark.plans.archive import archive_load, load_archive
+from tidemark.plans import baskets
 from tidemark.plans.baskets import basket_items, shared_baskets
 from tidemark.plans.presence import split_sessions
 from tidemark.plans.proximity import walk_from_staff
@@ -85,3 +86,27 @@ def test_walk_from_staff(spark, stop):
     assert found[50].closeness == 0 and found[50].other_pushes == 1 and sum(r.staff_pushes for r in found.values()) == sum(p[0] in staff for p in pushes)
     nobody = walk_from_staff(frame, spark.createDataFrame([], "login string"), stop)
     assert nobody.agg(F.sum("closeness")).first()[0] == 0
+
+
+def test_partners_without_pairing_the_largest_baskets(spark, monkeypatch):
+    rng = random.Random(5)
+    sizes = [40, 35, 35, 30, 30, 25, 25, 25, 20, 12] + [3] * 60
+    bought = {customer: set(rng.sample(range(60), size)) for customer, size in enumerate(sizes)}
+    items = spark.createDataFrame(
+        [("f", customer, product) for customer, products in bought.items() for product in products],
+        "file_name string, customer_id long, product_id long")
+    paired = []
+
+    def spy(rest, part_size):
+        paired.append({r.customer_id for r in rest.select("customer_id").distinct().collect()})
+        return shared_baskets(rest, part_size)
+
+    monkeypatch.setattr(baskets, "shared_baskets", spy)
+    txns = items.withColumn("quantity", F.lit(1))
+    found = {(r.product_id, r.position): (r.other_product_id, r.baskets) for r in baskets.bought_together(txns, 4, 10).collect()}
+    expected = {}
+    for x in range(60):
+        shared = [(-sum({x, y} <= b for b in bought.values()), y) for y in range(60) if y != x]
+        expected |= {(x, k): (y, -c) for k, (c, y) in enumerate(sorted(p for p in shared if p[0])[:4], 1)}
+    assert found == expected
+    assert paired == [set(range(8, len(sizes)))]
