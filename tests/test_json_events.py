@@ -16,3 +16,10 @@ def test_lines_are_judged_one_by_one(spark, tmp_path):
     raw = spark.createDataFrame([(x,) for x in lines], "line string")
     reasons = [r.reason for r in classify_archive_lines(raw).collect()]
     assert reasons == [None, *["not_json"] * 5, "blank", "missing_field", "not_json"]
+
+
+def test_filters_do_not_parse_a_line_again(spark, tmp_path):
+    (tmp_path / "x.json").write_text('{"id":"1","type":"PushEvent","actor":{"login":"ann"}}\n')
+    events = read_json_events(spark, str(tmp_path / "x.json")).where("not corrupt and id is not null and type = 'PushEvent'")
+    plan = events.select("id", "actor.login")._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("parseJson("), plan.count("from_json(")) == (1, 1)

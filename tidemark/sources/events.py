@@ -121,20 +121,29 @@ def read_json_events(
     """
     lines = spark.read.text(paths if isinstance(paths, str) else list(paths))
     text = F.trim("value", F.lit(JSON_WHITESPACE))
-    is_object, value = single_json_object(F.col("text"))
-    judged = lines.select(text.alias("text")).where("text != ''").select("text", is_object.alias("ok"), value.alias("value"))
+    wrapped = computed_once(lines.select(text.alias("text")).where("text != ''"), "wrapped", _with_mark(F.col("text")))
+    is_object, value = _lone_object(F.col("text"), F.col("wrapped"))
+    judged = wrapped.select("text", is_object.alias("ok"), value.alias("value"))
     return parse_objects(judged, schema).withColumn("corrupt", ~F.col("ok")).drop("ok")
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that later filters read instead of repeating.
+
+    A filter moves below a plain projection and takes a copy of the whole
+    expression along for every field it tests; it stays above a generator.
+    """
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
 def parse_objects(judged: DataFrame, schema: T.StructType = ARCHIVE_SCHEMA) -> DataFrame:
     """Replace ``text`` and its VARIANT ``value`` by the fields of ``schema``.
 
     All fields are null where ``ok`` is false.  Other columns stay in front.
     """
     others = [c for c in judged.columns if c not in ("text", "value")]
-    parsed = judged.select(
-        *others, F.when(F.col("ok"), F.col("value")).alias("value"),
-        F.from_json(F.when(F.col("ok"), F.col("text")), schema, {"timestampNTZFormat": CREATED_AT_FORMAT}).alias("event"))
+    event = F.from_json(F.when(F.col("ok"), F.col("text")), schema, {"timestampNTZFormat": CREATED_AT_FORMAT})
+    parsed = computed_once(judged, "event", event).withColumn("value", F.when(F.col("ok"), F.col("value")))
     fields = [_text_where_text(F.col(f"event.{f.name}"), f.dataType, f"$.{f.name}").alias(f.name) for f in schema.fields]
     return parsed.select(*others, *fields)
 
@@ -173,12 +182,19 @@ def single_json_object(text: Column) -> tuple[Column, Column]:
     do not, even though a bare parse would stop after the first value.  An
     object that repeats a key is not valid.
     """
-    mark = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return _lone_object(text, _with_mark(text))
+
+
+def _with_mark(text: Column) -> Column:
+    """``[text,mark]``, parsed."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def _lone_object(text: Column, wrapped: Column) -> tuple[Column, Column]:
     value = F.variant_get(wrapped, "$[0]", "variant")
     is_object = (
         text.startswith("{")
-        & (F.try_variant_get(wrapped, "$[1]", "bigint") == mark)
+        & (F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(text))
         & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     )
     return F.coalesce(is_object, F.lit(False)), value
