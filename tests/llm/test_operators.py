@@ -12,6 +12,8 @@ import os
 import random
 import re
 
+import pyarrow as pa
+import pyarrow.compute
 import pytest
 from pyspark.sql import functions as F
 
@@ -262,6 +264,18 @@ def test_katz_probabilities_sum_to_one(spark):
     assert math.isclose((start + follow) / first, 1, rel_tol=1e-9)
 
 
+def test_katz_packs_hold_all_texts(monkeypatch):
+    monkeypatch.setattr(katz, "PACKED_BYTES", 20_000)
+    rows = [{"row": i, "text": f"text {i} " * 50, "held_out": i % 7 == 2, "part": i % 3} for i in range(100)]
+    batches = pa.Table.from_pylist(rows, pa.schema({"row": pa.int64(), "text": pa.string(), "held_out": pa.bool_(), "part": pa.int32()}))
+    packs = pa.Table.from_batches(katz._pack(batches.to_batches(max_chunksize=10)))
+    assert 3 < len(packs) <= 3 * 4 and packs.nbytes < batches.nbytes / 2
+    for part in range(3):
+        found = katz._sorted(packs.filter(pa.compute.equal(packs["part"], part))).to_pylist()
+        expected = [{k: v for k, v in r.items() if k != "part"} for r in rows if r["part"] == part]
+        assert found == sorted(expected, key=lambda r: (r["held_out"], r["row"]))
+
+
 def _counts(docs):
     single, pairs = collections.Counter(), collections.Counter()
     for _, text in docs:
